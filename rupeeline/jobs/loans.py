@@ -47,7 +47,7 @@ def build_dim_loan_account(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_loan_account(spark: SparkSession, root: str) -> DataFrame:
     """Publish the loan dimension (type-2 history with static terms)."""
-    return write_table(build_dim_loan_account(spark, root), "dim_loan_account")
+    return write_table(build_dim_loan_account(spark, root), "dim_loan_account", root)
 
 
 def loan_status_jumps(spark: SparkSession, root: str) -> DataFrame:
@@ -60,22 +60,22 @@ def loan_status_as_of(spark: SparkSession, root: str, ts: str = AS_OF_INSTANT) -
 
 def dim_credit_card(spark: SparkSession, root: str) -> DataFrame:
     dim = loans.dim_credit_card(staged(spark, root, "credit_card_detail"), build_dim_loan_account(spark, root))
-    return write_table(dim, "dim_credit_card")
+    return write_table(dim, "dim_credit_card", root)
 
 
 def dim_loan_home(spark: SparkSession, root: str) -> DataFrame:
     dim = loans.dim_loan_home(staged(spark, root, "loan_home_detail"), build_dim_loan_account(spark, root))
-    return write_table(dim, "dim_loan_home")
+    return write_table(dim, "dim_loan_home", root)
 
 
 def publish_dim_loan_personal(spark: SparkSession, root: str, detail: DataFrame) -> DataFrame:
     """Publish the personal-loan dimension from a staged personal-loan detail table."""
-    return write_table(loans.dim_loan_personal(detail, build_dim_loan_account(spark, root)), "dim_loan_personal")
+    return write_table(loans.dim_loan_personal(detail, build_dim_loan_account(spark, root)), "dim_loan_personal", root)
 
 
 def publish_dim_loan_auto(spark: SparkSession, root: str, detail: DataFrame) -> DataFrame:
     """Publish the auto-loan dimension from a staged auto-loan detail table."""
-    return write_table(loans.dim_loan_auto(detail, build_dim_loan_account(spark, root)), "dim_loan_auto")
+    return write_table(loans.dim_loan_auto(detail, build_dim_loan_account(spark, root)), "dim_loan_auto", root)
 
 
 def dim_loan_personal(spark: SparkSession, root: str) -> DataFrame:
@@ -88,30 +88,30 @@ def dim_loan_auto(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_repayment_events(spark: SparkSession, root: str) -> DataFrame:
     fct = loans.fct_repayment_events(staged(spark, root, "repayment_events"), build_dim_loan_account(spark, root))
-    return write_table(fct, "fct_repayment_events")
+    return write_table(fct, "fct_repayment_events", root)
 
 
 def fct_nach_bounces(spark: SparkSession, root: str) -> DataFrame:
     fct = loans.fct_nach_bounces(staged(spark, root, "nach_bounces"), build_dim_loan_account(spark, root))
-    return write_table(fct, "fct_nach_bounces")
+    return write_table(fct, "fct_nach_bounces", root)
 
 
 def kpi_portfolio_default_rate(spark: SparkSession, root: str) -> DataFrame:
     kpi = loans.kpi_portfolio_default_rate(build_dim_loan_account(spark, root))
-    return write_table(kpi, "kpi_portfolio_default_rate").orderBy("loan_type")
+    return write_table(kpi, "kpi_portfolio_default_rate", root).orderBy("loan_type")
 
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
     """Run both snapshot runs, each written to its own folder, and return the final history."""
     ensure_utc(spark)
     customers = staged(spark, root, "customers")
-    base = table_path(spark, "customer_snapshot")
+    base = table_path(spark, root, "customer_snapshot")
     history = None
     for run in SNAPSHOT_RUNS:
         run_at = instant(run)
         merged = cust.customer_snapshot_run(history, customers, run_at, cutoff=run_at if run != SNAPSHOT_RUNS[-1] else None)
         tag = run.replace("-", "").replace(":", "")
-        history = write_table(merged, "customer_snapshot", path=f"{base}/run_{tag}")
+        history = write_table(merged, "customer_snapshot", root, path=f"{base}/run_{tag}")
     return history
 
 
@@ -121,7 +121,7 @@ def customer_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_npa_by_persona(spark: SparkSession, root: str) -> DataFrame:
     kpi = loans.kpi_npa_by_persona(build_dim_loan_account(spark, root), customer_history(spark, root))
-    return write_table(kpi, "kpi_npa_by_persona").orderBy(F.col("npa_rate").desc_nulls_last(),
+    return write_table(kpi, "kpi_npa_by_persona", root).orderBy(F.col("npa_rate").desc_nulls_last(),
                                                           F.col("persona").asc_nulls_last())
 
 
@@ -138,4 +138,4 @@ def masked_customers(spark: SparkSession, root: str, authorized: bool = False) -
 def cluster_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite transactions ordered by (customer_id, transaction_date) in few large files."""
     return cluster_table(read_landing(spark, root, "transactions"), ["customer_id", "transaction_date"],
-                         table_path(spark, "transactions_clustered"))
+                         table_path(spark, root, "transactions_clustered"))

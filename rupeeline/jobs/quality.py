@@ -83,12 +83,12 @@ def build_dq_violations(spark: SparkSession, root: str, as_of: str = AS_OF) -> D
 
 def dq_violations(spark: SparkSession, root: str) -> DataFrame:
     """Publish the violation log of all twelve rules."""
-    return write_table(build_dq_violations(spark, root), "dq_violations")
+    return write_table(build_dq_violations(spark, root), "dq_violations", root)
 
 
 def kpi_dq_violation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Publish violation counts and shares per rule and table."""
-    kpi = write_table(dq.kpi_dq_violation_summary(dq_violations(spark, root)), "kpi_dq_violation_summary")
+    kpi = write_table(dq.kpi_dq_violation_summary(dq_violations(spark, root)), "kpi_dq_violation_summary", root)
     return kpi.orderBy(F.col("violation_count").desc(), "violation_type", "source_table")
 
 

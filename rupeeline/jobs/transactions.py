@@ -17,4 +17,4 @@ def build_transaction_features(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Publish the transaction fact table with recomputed fraud signals."""
-    return write_table(build_transaction_features(spark, root), "fct_transactions")
+    return write_table(build_transaction_features(spark, root), "fct_transactions", root)

@@ -42,8 +42,16 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    return f"{warehouse_dir(spark)}/{DATABASE}.db/{name}"
+def source_namespace(root: str) -> str:
+    """Folder name for the tables built from one landing root: its last part plus a short digest."""
+    import hashlib
+    clean = root.rstrip("/")
+    return f"{clean.rsplit('/', 1)[-1]}-{hashlib.sha1(clean.encode()).hexdigest()[:8]}"
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of a published table built from the landing folder ``root``."""
+    return f"{warehouse_dir(spark)}/{DATABASE}.db/{source_namespace(root)}/{name}"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -42,25 +42,36 @@ class Landing:
         return read_landing(self.spark, self.root, name)
 
 
-def write_table(df: DataFrame, name: str, path: str | None = None,
-                partition_by: Iterable[str] | None = None) -> DataFrame:
+# Tables published by this application, by location.  A job that needs a table
+# another job already published in the same application reuses it instead of
+# rewriting files that earlier DataFrames may still be reading.
+_published: dict[tuple[str, str], DataFrame] = {}
+
+
+def write_table(df: DataFrame, name: str, root: str, path: str | None = None,
+                partition_by: Iterable[str] | None = None, refresh: bool = False) -> DataFrame:
     """Publish ``df`` as a fully replaced Parquet table and return a scan of it.
 
     Returning the scan cuts the lineage: later stages re-read the written files
     instead of recomputing the plan, so a lost executor costs one file read.
+    Within one application a table is written once; pass ``refresh`` to rebuild.
     """
     spark = df.sparkSession
-    target = path or table_path(spark, name)
+    target = path or table_path(spark, root, name)
+    key = (spark.sparkContext.applicationId, target)
+    if not refresh and key in _published:
+        return _published[key]
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    _published[key] = spark.read.parquet(target)
+    return _published[key]
 
 
-def read_table(spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, name: str, root: str, path: str | None = None) -> DataFrame:
     """Scan a published table."""
-    return spark.read.parquet(path or table_path(spark, name))
+    return spark.read.parquet(path or table_path(spark, root, name))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
