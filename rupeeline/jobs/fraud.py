@@ -173,3 +173,11 @@ def top_risk_transaction(spark: SparkSession, root: str) -> DataFrame:
     scores = score_fraud(spark, root)
     return (scores.orderBy(F.col("fraud_probability").desc(), F.col("transaction_id").asc())
             .limit(1).select("transaction_id", "amount", "fraud_probability", "is_fraud"))
+
+
+BRIEF_TRIALS = 2
+
+
+def tune_fraud_model_brief(spark: SparkSession, root: str) -> DataFrame:
+    """The fraud random search with two trials, for smoke runs of the whole job list."""
+    return tune_fraud_model(spark, root, BRIEF_TRIALS)
