@@ -88,3 +88,8 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def forget_published() -> None:
+    """Drop this process's record of published tables so the next job rebuilds them."""
+    _published.clear()
