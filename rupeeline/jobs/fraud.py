@@ -181,3 +181,14 @@ BRIEF_TRIALS = 2
 def tune_fraud_model_brief(spark: SparkSession, root: str) -> DataFrame:
     """The fraud random search with two trials, for smoke runs of the whole job list."""
     return tune_fraud_model(spark, root, BRIEF_TRIALS)
+
+
+def fraud_feature_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per-transaction attributions of the fraud model's margin over the scoring window (published),
+    returned as the ranking of features by mean absolute attribution."""
+    from rupeeline.ml.attribution import attribution_ranking, feature_attributions
+    model = _saved_fraud_model(spark, root)
+    window = fraud.model_inputs(scoring_window(fct_transactions(spark, root)))
+    per_row = write_table(feature_attributions(model, model_path(spark, root, "fraud_model"), window,
+                                               ["transaction_id"], FRAUD_SPEC), "fraud_feature_attributions", root)
+    return attribution_ranking(per_row)
