@@ -175,11 +175,11 @@ def top_risk_transaction(spark: SparkSession, root: str) -> DataFrame:
             .limit(1).select("transaction_id", "amount", "fraud_probability", "is_fraud"))
 
 
-BRIEF_TRIALS = 2
+BRIEF_TRIALS = 1
 
 
 def tune_fraud_model_brief(spark: SparkSession, root: str) -> DataFrame:
-    """The fraud random search with two trials, for smoke runs of the whole job list."""
+    """The fraud random search with one trial, for smoke runs of the whole job list."""
     return tune_fraud_model(spark, root, BRIEF_TRIALS)
 
 

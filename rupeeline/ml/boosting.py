@@ -77,7 +77,7 @@ def build_pipeline(spec: FeatureSpec, params: TreeParams, label: str = "label",
                         subsamplingRate=params.subsampling_rate,
                         featureSubsetStrategy=str(params.feature_fraction) if params.feature_fraction < 1 else "all",
                         minInstancesPerNode=params.min_instances, minInfoGain=params.min_info_gain,
-                        maxBins=64, seed=seed, checkpointInterval=10, cacheNodeIds=True, **extra)
+                        maxBins=64, seed=seed, checkpointInterval=10, **extra)
     return Pipeline(stages=[indexer, prepare, assembler, gbt])
 
 
@@ -90,10 +90,26 @@ def with_class_weight(df: DataFrame, label: str = "label", weight: str = "weight
             .drop("_p", "_n"))
 
 
+TRAINING_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sized_for_training(df: DataFrame) -> DataFrame:
+    """Repartition training rows to about 128 MB of input per partition.
+
+    Boosting runs several jobs per tree, so on small data the task count, not
+    the data, sets the cost; on large data this keeps partitions memory-sized.
+    """
+    from rupeeline.sources.clustering import input_bytes
+    size = input_bytes(df)
+    if not size:
+        return df
+    return df.repartition(max(1, math.ceil(size / TRAINING_PARTITION_BYTES)))
+
+
 def fit(train: DataFrame, spec: FeatureSpec, params: TreeParams, label: str = "label",
         validation: str | None = None) -> PipelineModel:
     checkpoint_dir(train.sparkSession)
-    weighted = with_class_weight(train, label)
+    weighted = with_class_weight(sized_for_training(train), label)
     return build_pipeline(spec, params, label=label, validation=validation).fit(weighted)
 
 
