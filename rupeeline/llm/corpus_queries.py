@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rupeeline.llm.decontamination import benchmark_passages
 from rupeeline.llm.near_copies import near_copies
 from rupeeline.llm.repeated_text import remove_repeats
+from rupeeline.llm.source_mix import mix_sources
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,3 +24,13 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the group of near-copies it belongs to."""
     found = near_copies(_table(spark, root, "documents"), words=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that each document gives to a mix of all sources at weights 1, 2 and 3 in turn."""
+    return mix_sources(_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages found in the documents, one row for each document and item."""
+    return benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
