@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rupeeline.llm.decontamination import benchmark_passages
 from rupeeline.llm.near_copies import near_copies
+from rupeeline.llm.quality import fit_quality_model, score_quality
 from rupeeline.llm.repeated_text import remove_repeats
 from rupeeline.llm.source_mix import mix_sources
+from rupeeline.llm.toxicity import fit_toxicity_model, score_toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +36,24 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def leaked_passages(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages found in the documents, one row for each document and item."""
     return benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out from learning."""
+    docs, held_out = _table(spark, root, "documents"), _fold("doc_id", 5) == 0
+    good = _table(spark, root, "labels").where((F.col("quality") == 1) & ~held_out)
+    return score_quality(docs, fit_quality_model(docs, good)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is held out from learning."""
+    docs, held_out = _table(spark, root, "documents"), _fold("doc_id", 4) == 2
+    model = fit_toxicity_model(docs, _table(spark, root, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def _fold(column: str, folds: int):
+    """A fixed share of the ids, spread evenly: the remainder of a checksum of the id's text."""
+    return F.coalesce(F.crc32(F.col(column).cast("string")) % folds, F.lit(-1))

@@ -19,18 +19,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rupeeline.llm.textbytes import RollingHash, expand_ranges, scramble, text_blocks
+from rupeeline.llm.textbytes import LETTERS, RollingHash, expand_ranges, lowered, scramble, text_blocks, word_spans
 
 SHINGLE = 5
 BLOCKS, BLOCK_BITS, RADIUS = 8, 8, 15
 ITEMS_AT_ONCE = 100_000
 
-_WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, bits, similarity): the best window for each item a document holds.
@@ -59,14 +56,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
 def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of lower-cased texts laid end to end, and each text's first word."""
-    inside = _WORD_BYTES[data]
-    begins, stops = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1]
-    stops[:-1] &= ~inside[1:]
-    edges = ends[1:-1][(ends[1:-1] > 0) & (ends[1:-1] < len(data))]
-    begins[edges], stops[edges - 1] = inside[edges], inside[edges - 1]  # no word goes on in the next text
-    start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return RollingHash(data).of(start, end), np.searchsorted(start, ends)
+    start, end, first = word_spans(data, ends, LETTERS)
+    return RollingHash(data).of(start, end), first
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
@@ -82,7 +73,7 @@ class _ItemIndex:
         table = pa.record_batch([texts], names=["text"])
         self.ids, self.sizes, shingles = [], [], []
         at = 0
-        for _, data, ends in text_blocks(_lowered([table])):
+        for _, data, ends in text_blocks(lowered([table])):
             words, first = word_hashes(data, ends)
             for i in range(len(ends) - 1):
                 own = shingle_hashes(words[first[i]:first[i + 1]])
@@ -130,7 +121,7 @@ class _ItemIndex:
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "item_id", "first_word", "n_words", "bits", "similarity"]
         types = [pa.int64()] * 4 + [pa.int32(), pa.float64()]
-        for rows, data, ends in text_blocks(_lowered(batches)):
+        for rows, data, ends in text_blocks(lowered(batches)):
             if not len(data) or not len(self.known):
                 continue
             words, first = word_hashes(data, ends)
@@ -179,13 +170,6 @@ class _ItemIndex:
         return common / sum(weight[k] * max(bag[k], other[k]) for k in weight)
 
 
-def _lowered(batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = batch.schema.get_field_index("text")
-        columns = [pc.utf8_lower(c) if i == at else c for i, c in enumerate(batch.columns)]
-        yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
-
-
 def _simhash(shingles: np.ndarray, weight: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Fingerprints of ranges of shingles: a bit is set if shingles of over half the weight have it."""
     bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little") * 2.0 - 1

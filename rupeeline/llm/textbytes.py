@@ -11,9 +11,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
 
+# Bytes that make up words: ASCII letters and digits, and all of any other character.
+LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+# Bytes that white space leaves over.
+VISIBLE = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
+
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240229).integers(0, 2**64, 256, dtype=np.uint64) | np.uint64(1)
 _powers: dict[str, np.ndarray] = {}
@@ -39,6 +45,26 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             first = last
 
 
+def lowered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with their text in lower case."""
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        columns = [pc.utf8_lower(c) if i == at else c for i, c in enumerate(batch.columns)]
+        yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+
+def word_spans(data: np.ndarray, ends: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of all texts begin and end, and the number of each text's first word (and of all words)."""
+    inside = kind[data]
+    begins, stops = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    stops[:-1] &= ~inside[1:]
+    edges = ends[1:-1][(ends[1:-1] > 0) & (ends[1:-1] < len(data))]
+    begins[edges], stops[edges - 1] = inside[edges], inside[edges - 1]  # no word goes on in the next text
+    start = np.flatnonzero(begins)
+    return start, np.flatnonzero(stops) + 1, np.searchsorted(start, ends)
+
+
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     if not _powers or len(_powers["up"]) < n:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
@@ -75,3 +101,15 @@ def expand_ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """start[0], start[0]+1, ... count[0] values, then those of start[1], ..."""
     before = np.cumsum(count) - count
     return np.repeat(start - before, count) + np.arange(int(count.sum()))
+
+
+def hash_of_longs(values: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for a column of longs."""
+    one, two, three, four, five = (np.uint64(p) for p in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turn = lambda x, by: (x << np.uint64(by)) | (x >> np.uint64(64 - by))
+    state = (five + np.uint64(42 + 8)) ^ (turn(values.view(np.uint64) * two, 31) * one)
+    state = turn(state, 27) * one + four
+    state = (state ^ (state >> np.uint64(33))) * two
+    state = (state ^ (state >> np.uint64(29))) * three
+    return (state ^ (state >> np.uint64(32))).view(np.int64)
