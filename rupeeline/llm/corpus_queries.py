@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rupeeline.llm.decontamination import benchmark_passages
+from rupeeline.llm.host_reputation import judge_pages
+from rupeeline.llm.licenses import find_licenses
 from rupeeline.llm.near_copies import near_copies
 from rupeeline.llm.quality import fit_quality_model, score_quality
 from rupeeline.llm.repeated_text import remove_repeats
 from rupeeline.llm.source_mix import mix_sources
 from rupeeline.llm.toxicity import fit_toxicity_model, score_toxicity
+from rupeeline.llm.vector_links import link_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,6 +57,26 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return find_licenses(_table(spark, root, "documents"))
+
+
+# Hosts and paths whose pages are known to be wanted or not.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's URL, by rule or by the reputation of its host."""
+    return judge_pages(_table(spark, root, "pages"), URL_RULES)
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, with the row to keep of each."""
+    return link_vectors(_table(spark, root, "embeddings"), cosine=0.9)
+
+
 def _fold(column: str, folds: int):
     """A fixed share of the ids, spread evenly: the remainder of a checksum of the id's text."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % folds, F.lit(-1))
