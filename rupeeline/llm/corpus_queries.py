@@ -9,6 +9,7 @@ from rupeeline.llm.decontamination import benchmark_passages
 from rupeeline.llm.host_reputation import judge_pages
 from rupeeline.llm.licenses import find_licenses
 from rupeeline.llm.near_copies import near_copies
+from rupeeline.llm.page_text import extract_main_text, fit_page_model
 from rupeeline.llm.quality import fit_quality_model, score_quality
 from rupeeline.llm.repeated_text import remove_repeats
 from rupeeline.llm.source_mix import mix_sources
@@ -77,6 +78,12 @@ def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     return link_vectors(_table(spark, root, "embeddings"), cosine=0.9)
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every crawled page."""
+    pages = _table(spark, root, "pages")
+    return extract_main_text(pages, fit_page_model(pages))
+
+
 def _fold(column: str, folds: int):
     """A fixed share of the ids, spread evenly: the remainder of a checksum of the id's text."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % folds, F.lit(-1))

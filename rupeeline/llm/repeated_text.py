@@ -44,8 +44,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Returns all columns of ``docs`` but ``text``, then ``n_bytes`` of the whole text as
     UTF-8, ``n_removed`` bytes, ``n_spans`` maximal removed runs, ``kept_sha256``
-    of the bytes left and ``kept_text`` (a character that is cut in two becomes
-    U+FFFD).  Null text counts as empty.  Texts below ``length`` bytes never
+    of the bytes left and ``kept_text`` (a character that is cut in two is
+    dropped). Null text counts as empty.  Texts below ``length`` bytes never
     lose anything.  Rows without a ``doc_id`` are returned whole and take no part.
     Repeated rows with one id are one document: none of them is earlier.
     """
@@ -291,7 +291,7 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_removed.append(removed)
             n_spans.append(runs)
             sha.append(hashlib.sha256(left).hexdigest())
-            kept.append(left.decode("utf-8", "replace"))
+            kept.append(left.decode("utf-8", "ignore"))
         yield pa.RecordBatch.from_arrays(
             [rows.column("doc_id"), rows.column("rest"), pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()),
              pa.array(n_spans, pa.int64()), pa.array(sha), pa.array(kept)],
