@@ -36,7 +36,6 @@ from rupeeline.llm.textbytes import RollingHash, expand_ranges, text_blocks
 
 ANCHOR = 20
 SPLIT_UNITS = 2_000
-BLOCK_BYTES = 16 << 20
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -85,7 +84,7 @@ _ASKED = np.dtype([("start", "<i8"), ("count", "<i8"), ("anchor", "<u8"), ("ways
 
 
 def _anchored_units(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
-    for rows, data, ends in text_blocks(batches, block_bytes=BLOCK_BYTES):
+    for rows, data, ends in text_blocks(batches):
         if len(data) < length:
             continue
         start, count, anchor, content = _units(data, ends, length)
@@ -115,10 +114,15 @@ def _anchored_units(batches: Iterator[pa.RecordBatch], length: int, parts: int)
 
 
 def _row(part: int, kinds: dict, **arrays: np.ndarray) -> pa.RecordBatch:
-    packed = {k: np.ascontiguousarray(v.astype(kinds[k]) if k in kinds else v).tobytes() for k, v in arrays.items()}
+    packed = {k: _pack(v.astype(kinds[k]) if k in kinds else v) for k, v in arrays.items()}
     return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), **{k: pa.array([v], pa.binary()) for k, v in packed.items()}})
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Bytes of equal rank stand together: the high ones are mostly alike, and the shuffle compresses them away."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
 def _units(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Stretches of strings of ``length`` bytes with one anchor: first start, number, anchor, hash of all their bytes."""
     hashes = RollingHash(data)
@@ -149,7 +153,9 @@ def _by_document(ids: np.ndarray, keys: np.ndarray, doc: np.ndarray, records: np
 
 
 def _unpack(table: pa.Table, column: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+    size = np.dtype(kind).itemsize
+    rows = [np.frombuffer(x, np.uint8).reshape(size, -1).T for x in table.column(column).to_pylist()]
+    return np.ascontiguousarray(np.vstack(rows)).view(kind).ravel()
 
 
 def _documents(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,7 +200,7 @@ def _settle_units(table: pa.Table, length: int) -> pa.Table:
 
 def _cut_units(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     """The text of open units, dealt out by anchor."""
-    for rows, data, ends in text_blocks(batches, block_bytes=BLOCK_BYTES):
+    for rows, data, ends in text_blocks(batches):
         lists = rows.column("asked").to_pylist()
         sizes = np.array([sum(map(len, x or ())) for x in lists]) // _ASKED.itemsize
         if not sizes.any():
