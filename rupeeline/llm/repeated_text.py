@@ -93,6 +93,7 @@ def _anchored_units(batches: Iterator[pa.RecordBatch], length: int, parts: int)
         doc = np.searchsorted(ends, start, "right") - 1
         ids, keys = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
         start = start - ends[doc]
+        anchor >>= np.uint64(8)  # with the content's 32 bits still far from chance matches
         part = (anchor % np.uint64(parts)).astype(np.int64)
         # Of units that repeat within the block, the earliest document's go with their anchor; the
         # others are settled already and travel under a mark (count below 0), dealt out by document.
