@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rupeeline.jobs.transactions import fct_transactions
+from rupeeline.jobs.quality import run_data_tests
 from rupeeline.ml import boosting as gb
+from rupeeline.operators.quality import enforce_error_tests
 from rupeeline.operators.ranking import date_cut_exact, assign_split, evaluate_scores
 from rupeeline.plans import fraud
 from rupeeline.plans.staging import stg_transactions
 from rupeeline.session import ensure_utc, table_path
-from rupeeline.sources.tables import read_landing, write_table
+from rupeeline.sources.tables import current_version, read_landing, write_table
 
 FRAUD_SPEC = gb.FeatureSpec(fraud.FRAUD_NUMERIC, fraud.FRAUD_BOOLEAN, fraud.FRAUD_CATEGORICAL)
 
@@ -112,13 +114,17 @@ def model_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 def train_fraud_model(spark: SparkSession, root: str, trials: int = 0) -> DataFrame:
-    """Fit on the train sample (tuned settings when ``trials`` > 0), save, score the test sample."""
+    """Fit on the train sample (tuned settings when ``trials`` > 0), save, score the test sample.
+
+    Raises when an error-severity data test fails; saved models then stay as they are.
+    """
+    enforce_error_tests(run_data_tests(spark, root))
     rows = _training_rows(spark, root)
     params = gb.TreeParams()
     if trials > 0:
         params = gb.best_trial(tune_fraud_model(spark, root, trials), "val_average_precision")
     model = gb.fit(rows.filter(F.col("split") == "train"), FRAUD_SPEC, params)
-    model.write().overwrite().save(model_path(spark, root, "fraud_model"))
+    gb.save_model(model, model_path(spark, root, "fraud_model"))
     scored = gb.positive_probability(model, rows.filter(F.col("split") == "test"), "fraud_probability")
     out = write_table(scored.select("transaction_id", F.col("label").cast("boolean").alias("is_fraud"),
                                     "fraud_probability"), "fraud_test_scores", root)
@@ -126,12 +132,13 @@ def train_fraud_model(spark: SparkSession, root: str, trials: int = 0) -> DataFr
     return out
 
 
-def _saved_fraud_model(spark: SparkSession, root: str) -> PipelineModel:
-    try:
-        return PipelineModel.load(model_path(spark, root, "fraud_model"))
-    except Exception:
+def saved_fraud_model(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
+    """The newest fraud model and its folder, trained first if there is none."""
+    base = model_path(spark, root, "fraud_model")
+    if current_version(spark, base) is None:
         train_fraud_model(spark, root)
-        return PipelineModel.load(model_path(spark, root, "fraud_model"))
+    version = current_version(spark, base)
+    return PipelineModel.load(version), version
 
 
 def fraud_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +164,7 @@ def scoring_window(fct: DataFrame, days: int = SCORING_WINDOW_DAYS) -> DataFrame
 
 def build_fraud_predictions(spark: SparkSession, root: str, model: PipelineModel | None = None) -> DataFrame:
     fct = fct_transactions(spark, root)
-    model = model or _saved_fraud_model(spark, root)
+    model = model or saved_fraud_model(spark, root)[0]
     window = fraud.model_inputs(scoring_window(fct)).withColumn("is_fraud", F.col("label").cast("boolean"))
     scored = gb.positive_probability(model, window, "fraud_probability")
     return scored.select("transaction_id", "customer_id", "transaction_date", "amount", "is_fraud",
@@ -175,20 +182,12 @@ def top_risk_transaction(spark: SparkSession, root: str) -> DataFrame:
             .limit(1).select("transaction_id", "amount", "fraud_probability", "is_fraud"))
 
 
-BRIEF_TRIALS = 1
-
-
-def tune_fraud_model_brief(spark: SparkSession, root: str) -> DataFrame:
-    """The fraud random search with one trial, for smoke runs of the whole job list."""
-    return tune_fraud_model(spark, root, BRIEF_TRIALS)
-
-
 def fraud_feature_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Per-transaction attributions of the fraud model's margin over the scoring window (published),
     returned as the ranking of features by mean absolute attribution."""
     from rupeeline.ml.attribution import attribution_ranking, feature_attributions
-    model = _saved_fraud_model(spark, root)
+    model, folder = saved_fraud_model(spark, root)
     window = fraud.model_inputs(scoring_window(fct_transactions(spark, root)))
-    per_row = write_table(feature_attributions(model, model_path(spark, root, "fraud_model"), window,
+    per_row = write_table(feature_attributions(model, folder, window,
                                                ["transaction_id"], FRAUD_SPEC), "fraud_feature_attributions", root)
     return attribution_ranking(per_row)

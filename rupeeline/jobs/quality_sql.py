@@ -52,13 +52,13 @@ FROM disbursements GROUP BY utr_number HAVING count(*) > 1"""
 
 LTV_BREACH_SQL = """
 SELECT loan_account_id AS record_id, 'loan_home_detail' AS source_table, 'ltv_breach' AS violation_type,
-  'ltv_ratio ' || CAST(CAST(ltv_ratio AS DECIMAL(38,6)) AS VARCHAR) || ' exceeds 0.90' AS violation_details,
+  'ltv_ratio ' || regexp_replace(CAST(ltv_ratio AS VARCHAR), '\\.0$', '') || ' exceeds 0.90' AS violation_details,
   created_at AS source_created_at
 FROM loan_home_detail WHERE ltv_ratio > 0.90"""
 
 FUTURE_TIMESTAMP_SQL = """
 SELECT transaction_id AS record_id, 'transactions' AS source_table, 'future_timestamp' AS violation_type,
-  'transaction_timestamp ' || strftime(transaction_timestamp, '%Y-%m-%dT%H:%M:%SZ')
+  'transaction_timestamp ' || regexp_replace(strftime(transaction_timestamp, '%Y-%m-%dT%H:%M:%S.%f'), '\\.?0*$', '') || 'Z'
     || ' is after 2025-01-01T00:00:00Z' AS violation_details,
   created_at AS source_created_at
 FROM transactions WHERE transaction_timestamp > TIMESTAMPTZ '2025-01-01 00:00:00+00'"""
@@ -78,7 +78,7 @@ FROM ({LOAN_STATUS_JUMPS_SQL}) j WHERE is_state_jump_violation"""
 
 NEGATIVE_AMOUNT_SQL = """
 SELECT transaction_id AS record_id, 'transactions' AS source_table, 'negative_amount' AS violation_type,
-  'amount ' || CAST(CAST(amount AS DECIMAL(38,2)) AS VARCHAR) || ' is zero or negative' AS violation_details,
+  'amount ' || regexp_replace(CAST(amount AS VARCHAR), '\\.0$', '') || ' is zero or negative' AS violation_details,
   created_at AS source_created_at
 FROM transactions WHERE amount <= 0"""
 

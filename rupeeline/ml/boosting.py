@@ -11,18 +11,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rupeeline.operators.ranking import evaluate_scores
 from rupeeline.session import checkpoint_dir
+from rupeeline.sources.tables import new_version, release_version
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def _prepare_statement(spec: FeatureSpec) -> str:
 
 
 def build_pipeline(spec: FeatureSpec, params: TreeParams, label: str = "label", weight: str = "weight",
-                   validation: str | None = None, seed: int = 7) -> Pipeline:
+                   validation: str | None = None, seed: int = 7, max_bins: int = 64) -> Pipeline:
     indexer = StringIndexer(inputCols=list(spec.categorical),
                             outputCols=[spec.code_column(c) for c in spec.categorical],
                             stringOrderType="alphabetAsc", handleInvalid="keep")
@@ -77,10 +78,16 @@ def build_pipeline(spec: FeatureSpec, params: TreeParams, label: str = "label",
                         subsamplingRate=params.subsampling_rate,
                         featureSubsetStrategy=str(params.feature_fraction) if params.feature_fraction < 1 else "all",
                         minInstancesPerNode=params.min_instances, minInfoGain=params.min_info_gain,
-                        maxBins=64, seed=seed, checkpointInterval=10, **extra)
+                        maxBins=max_bins, seed=seed, checkpointInterval=10, **extra)
     return Pipeline(stages=[indexer, prepare, assembler, gbt])
 
 
+def bins_for(df: DataFrame, spec: FeatureSpec, least: int = 64) -> int:
+    """Histogram bins that hold every category of ``df``, NULL and unseen values."""
+    counts = df.agg(*[F.count_distinct(c) for c in spec.categorical]).first() if spec.categorical else []
+    return max([least, *(n + 2 for n in counts)])
+
+
 def with_class_weight(df: DataFrame, label: str = "label", weight: str = "weight") -> DataFrame:
     """Weight positives by negatives over positives of ``df`` (one-row aggregate, broadcast)."""
     counts = df.agg(F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n"))
@@ -110,7 +117,30 @@ def fit(train: DataFrame, spec: FeatureSpec, params: TreeParams, label: str = "l
         validation: str | None = None) -> PipelineModel:
     checkpoint_dir(train.sparkSession)
     weighted = with_class_weight(sized_for_training(train), label)
-    return build_pipeline(spec, params, label=label, validation=validation).fit(weighted)
+    return build_pipeline(spec, params, label=label, validation=validation, max_bins=bins_for(train, spec)).fit(weighted)
+
+
+def save_model(model: PipelineModel, base: str) -> str:
+    """Save a model as a new version below ``base`` and return its folder; earlier versions stay readable."""
+    spark = SparkSession.active()
+    version = new_version(base)
+    model.write().save(version)
+    release_version(spark, version)
+    return version
+
+
+def fit_best_length(train: DataFrame, val: DataFrame, spec: FeatureSpec, params: TreeParams, label: str = "label") -> PipelineModel:
+    """Trees fitted on ``train`` and refitted on both parts with the number of trees that is best on ``val``.
+
+    Categories are coded from ``train`` alone. Both parts need the ``weight`` column.
+    """
+    checkpoint_dir(train.sparkSession)
+    model = build_pipeline(spec, params, label=label, max_bins=bins_for(train, spec)).fit(sized_for_training(train))
+    prepare = PipelineModel(model.stages[:-1])
+    losses = model.stages[-1].evaluateEachIteration(prepare.transform(val.withColumn(label, F.col(label).cast("double"))))
+    trees = int(np.argmin(losses)) + 1 if len(losses) and not np.isnan(losses).all() else params.max_iter
+    booster = build_pipeline(spec, replace(params, max_iter=trees), label=label, max_bins=bins_for(train, spec)).getStages()[-1]
+    return PipelineModel([*model.stages[:-1], booster.fit(prepare.transform(sized_for_training(train.unionByName(val))))])
 
 
 def positive_probability(model: PipelineModel, df: DataFrame, out: str) -> DataFrame:
@@ -120,10 +150,6 @@ def positive_probability(model: PipelineModel, df: DataFrame, out: str) -> DataF
     return scored.select(*keep, vector_to_array("probability")[1].alias(out))
 
 
-def tree_count(model: PipelineModel) -> int:
-    return model.stages[-1].getNumTrees
-
-
 def draw_params(trials: int, seed: int, space: dict) -> list[TreeParams]:
     """Seeded random draws of tree settings (log scale for the learning rate)."""
     rng = np.random.default_rng(seed)

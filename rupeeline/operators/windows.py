@@ -82,3 +82,18 @@ def prior_bucket_summary(df: DataFrame, keys: Sequence[str], home_bucket: Column
     w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prior = F.max("_v").over(w) if how == "max" else F.coalesce(F.sum("_v").over(w), F.lit(0))
     return per.select(*keys, BUCKET, prior.alias("_prior"))
+
+
+def latest_before_halo(df: DataFrame, keys: Sequence[str], t_col: str, bucket_micros: int, halo_micros: int) -> DataFrame:
+    """Per key and bucket, the latest time that is too old to be in the bucket's own rows or halo.
+
+    A frame that ends shortly before the current row skips rows of the halo on
+    purpose; completing it from all earlier rows would bring those back.
+    """
+    home = bucket_of(F.col(t_col), bucket_micros)
+    early = F.when(F.col(t_col) < (home + 1) * F.lit(bucket_micros) - F.lit(halo_micros), F.col(t_col))
+    per = df.groupBy(*keys, home.alias(BUCKET)).agg(F.max(t_col).alias("_all"), F.max(early).alias("_early"))
+    w = Window.partitionBy(*keys).orderBy(BUCKET)
+    prior = F.greatest(F.max("_all").over(w.rangeBetween(Window.unboundedPreceding, -2)),
+                       F.max("_early").over(w.rangeBetween(Window.unboundedPreceding, -1)))
+    return per.select(*keys, BUCKET, prior.alias("_prior"))

@@ -74,10 +74,12 @@ def fraud_signal_curve(txns: DataFrame, signal: str = "amount_vs_30d_avg_ratio")
 
 
 def fraud_signal_metrics(txns: DataFrame, signals=SUPPLIED_SIGNALS) -> DataFrame:
-    """ROC AUC, KS and average precision of each supplied signal, from one scan."""
+    """ROC AUC, KS and average precision of each supplied signal, from one scan; one without values has 0 rows."""
     long = stack_columns(txns, list(signals), ["is_fraud"])
     counts = threshold_counts(long, "value", "is_fraud", group=["signal"])
-    return ranking_metrics(counts, group=["signal"]).select("signal", "rows", "positives", "roc_auc", "ks",
+    listed = txns.sparkSession.createDataFrame([(s,) for s in signals], "signal string")
+    metrics = F.broadcast(listed).join(ranking_metrics(counts, group=["signal"]), "signal", "left")
+    return metrics.fillna(0, ["rows", "positives"]).select("signal", "rows", "positives", "roc_auc", "ks",
                                                            "average_precision")
 
 

@@ -18,8 +18,8 @@ from rupeeline.operators.history import flag_state_jumps
 
 VIOLATION_COLUMNS = ("record_id", "source_table", "violation_type", "violation_details", "source_created_at")
 
-# Indian bank branch code: four capital letters, a zero, six capitals or digits.
-IFSC_PATTERN = r"^[A-Z]{4}0[A-Z0-9]{6}$"
+# Indian bank branch code: four capital letters, a zero, six capitals or digits; only a line feed may follow.
+IFSC_PATTERN = r"(?d)^[A-Z]{4}0[A-Z0-9]{6}$"
 CIBIL_MIN, CIBIL_MAX = 300, 900
 LTV_LIMIT = 0.90
 ADULT_MONTHS = 18 * 12
@@ -39,8 +39,14 @@ def _text(c: str | Column) -> Column:
 
 
 def _instant_text(c: str | Column) -> Column:
-    """ISO-8601 text of an instant in UTC (the session zone is UTC)."""
-    return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """ISO-8601 text of an instant in UTC (the session zone is UTC), with the fraction of a second if it has one."""
+    text = F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return F.concat(F.regexp_replace(text, r"\.?0*$", ""), F.lit("Z"))
+
+
+def _number_text(c: str) -> Column:
+    """A number in full, without an exponent or trailing zeros."""
+    return F.regexp_replace(F.col(c).cast("decimal(38,15)").cast("string"), r"\.?0+$", "")
 
 
 def pan_checksum_failure(customers: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def ltv_breach(home: DataFrame) -> DataFrame:
     """Home loans whose loan-to-value ratio exceeds 0.90."""
     d = home.filter(F.col("ltv_ratio") > LTV_LIMIT)
     return _violation(d, "loan_account_id", "loan_home_detail", "ltv_breach",
-                      F.concat(F.lit("ltv_ratio "), _text(F.col("ltv_ratio").cast("decimal(38,6)")),
+                      F.concat(F.lit("ltv_ratio "), _number_text("ltv_ratio"),
                                F.lit(" exceeds 0.90")), "created_at")
 
 
@@ -138,7 +144,7 @@ def negative_amount(txns: DataFrame) -> DataFrame:
     """Transactions whose amount is zero or negative."""
     d = txns.filter(F.col("amount") <= 0)
     return _violation(d, "transaction_id", "transactions", "negative_amount",
-                      F.concat(F.lit("amount "), _text(F.col("amount").cast("decimal(38,2)")),
+                      F.concat(F.lit("amount "), _number_text("amount"),
                                F.lit(" is zero or negative")), "created_at")
 
 

@@ -9,7 +9,7 @@ from rupeeline.functions.columns import (
     MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, is_night_transaction,
 )
 from rupeeline.operators.windows import (
-    BUCKET, CORE, bucket_of, prior_bucket_summary, trailing_count, trailing_sum_count, with_halo,
+    BUCKET, CORE, bucket_of, latest_before_halo, prior_bucket_summary, trailing_count, trailing_sum_count, with_halo,
 )
 
 FCT_TRANSACTION_COLUMNS = (
@@ -57,7 +57,7 @@ def transaction_features(txns: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS
 
     part = ["customer_id", BUCKET]
     total, count = trailing_sum_count(part, "_t", F.col("amount"), halo, MICROS_PER_SECOND)
-    mean = F.when(count > 0, (total / count).cast("double")).otherwise(F.col("amount"))
+    mean = F.when(count > 0, total.cast("double") / count).otherwise(F.col("amount"))
     prev = F.lag("_t").over(Window.partitionBy(*part).orderBy("_t", "transaction_id"))
     dev_before = F.count(F.lit(1)).over(Window.partitionBy(*part, "device_id").orderBy("_t")
                                         .rangeBetween(Window.unboundedPreceding, -1))
@@ -83,8 +83,8 @@ def transaction_features(txns: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS
         .withColumnRenamed("_prior", "_carry_prev")
     dev_seen = prior_bucket_summary(base.filter(F.col("device_id").isNotNull()), ["customer_id", "device_id"],
                                     home, F.col("_t"), "count").withColumnRenamed("_prior", "_carry_dev")
-    cat_last = prior_bucket_summary(base.filter(F.col("merchant_category").isNotNull()),
-                                    ["customer_id", "merchant_category"], home, F.col("_t"), "max") \
+    cat_last = latest_before_halo(base.filter(F.col("merchant_category").isNotNull()),
+                                  ["customer_id", "merchant_category"], "_t", bucket, halo) \
         .withColumnRenamed("_prior", "_carry_cat")
     completed = (pending
                  .join(last_any, ["customer_id", BUCKET], "left")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,42 +45,51 @@ class Landing:
         return read_landing(self.spark, self.root, name)
 
 
-# Tables published by this application, by location.  A job that needs a table
-# another job already published in the same application reuses it instead of
-# rewriting files that earlier DataFrames may still be reading.
-_published: dict[tuple[str, str], DataFrame] = {}
+def new_version(base: str) -> str:
+    """A folder below ``base`` that no other writer uses; names sort by time."""
+    return f"{base.rstrip('/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def release_version(spark: SparkSession, version: str) -> None:
+    """Make a completely written version folder the current one of its table or model."""
+    base, name = version.rsplit("/", 1)
+    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("append").text(f"{base}/versions")
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """The folder of the newest released version, or None if nothing was released yet."""
+    try:
+        newest = spark.read.text(f"{base.rstrip('/')}/versions").agg(F.max("value")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return f"{base.rstrip('/')}/{newest}" if newest else None
 
 
 def write_table(df: DataFrame, name: str, root: str, path: str | None = None,
-                partition_by: Iterable[str] | None = None, refresh: bool = False) -> DataFrame:
-    """Publish ``df`` as a fully replaced Parquet table and return a scan of it.
+                partition_by: Iterable[str] | None = None) -> DataFrame:
+    """Publish ``df`` as a new version of a Parquet table and return a scan of it.
 
+    Files of earlier versions stay, so readers keep what they opened while others
+    publish. Removing old versions is left to the storage's retention rules.
     Returning the scan cuts the lineage: later stages re-read the written files
     instead of recomputing the plan, so a lost executor costs one file read.
-    Within one application a table is written once; pass ``refresh`` to rebuild.
     """
     spark = df.sparkSession
-    target = path or table_path(spark, root, name)
-    key = (spark.sparkContext.applicationId, target)
-    if not refresh and key in _published:
-        return _published[key]
-    writer = df.write.mode("overwrite")
+    target = new_version(path or table_path(spark, root, name))
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    _published[key] = spark.read.parquet(target)
-    return _published[key]
+    release_version(spark, target)
+    return spark.read.parquet(target)
 
 
-def read_table(spark: SparkSession, name: str, root: str, path: str | None = None) -> DataFrame:
-    """Scan a published table."""
-    return spark.read.parquet(path or table_path(spark, root, name))
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a session view (the lazily evaluated kind of model)."""
-    df.createOrReplaceTempView(name)
-    return df
+def read_table(spark: SparkSession, name: str, root: str, path: str | None = None) -> DataFrame | None:
+    """Scan the current version of a published table; None if there is none."""
+    version = current_version(spark, path or table_path(spark, root, name))
+    return spark.read.parquet(version) if version else None
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -88,8 +100,3 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def forget_published() -> None:
-    """Drop this process's record of published tables so the next job rebuilds them."""
-    _published.clear()

@@ -17,9 +17,10 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 RESCUED = "_rescued_data"
 MAX_FILES_PER_BATCH = 1000
@@ -35,7 +36,9 @@ def _schema_file(checkpoint: str) -> str:
 def stored_schema(spark: SparkSession, checkpoint: str) -> StructType | None:
     try:
         text = spark.read.text(_schema_file(checkpoint)).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return StructType.fromJson(json.loads(text[0])) if text else None
 
@@ -58,8 +61,8 @@ def infer_landing_schema(spark: SparkSession, src: str, glob: str, checkpoint: s
 def rescue_drift(df: DataFrame, schema: StructType) -> DataFrame:
     """Conform ``df`` to ``schema``; misfit values and unknown columns go to ``_rescued_data``.
 
-    Known columns are cast with ``try_cast``; a non-NULL value whose cast
-    fails is kept as text in the rescue column.  Missing columns become NULL.
+    Known columns are cast; a non-NULL value that the cast cannot hold without loss
+    is kept as text in the rescue column.  Missing columns become NULL.
     """
     present = {f.name: f for f in df.schema.fields}
     out: list[Column] = []
@@ -72,9 +75,16 @@ def rescue_drift(df: DataFrame, schema: StructType) -> DataFrame:
         if present[field.name].dataType == field.dataType:
             out.append(src.alias(field.name))
             continue
+        given = present[field.name].dataType
+        if not _castable(given, field.dataType):
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+            rescued.append(src.cast(StringType()).alias(field.name))
+            continue
+        # A value fits only if casting it back gives the same value: 1.5 must not become 1.
         cast = src.try_cast(field.dataType)
-        out.append(cast.alias(field.name))
-        rescued.append(F.when(src.isNotNull() & cast.isNull(), src.cast(StringType())).alias(field.name))
+        fits = cast.try_cast(given).eqNullSafe(src) if given != StringType() else cast.isNotNull()
+        out.append(F.when(fits, cast).alias(field.name))
+        rescued.append(F.when(src.isNotNull() & ~fits, src.cast(StringType())).alias(field.name))
     for name, f in present.items():
         if name not in schema.fieldNames() and name != RESCUED:
             rescued.append(F.col(f"`{name}`").cast(StringType()).alias(name))
@@ -86,6 +96,12 @@ def rescue_drift(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*out, rescue.alias(RESCUED))
 
 
+def _castable(given: DataType, wanted: DataType) -> bool:
+    """Nested values only fit a column of their own type; text can take neither place."""
+    nested = (ArrayType, MapType, StructType)
+    return not isinstance(given, nested) and not isinstance(wanted, nested)
+
+
 def ingest_files(spark: SparkSession, src: str, target: str, checkpoint: str, glob: str = "*.parquet",
                  recursive: bool = False, max_files: int = MAX_FILES_PER_BATCH) -> None:
     """Append every new landing file matching ``glob`` under ``src`` to the bronze table ``target``."""
@@ -96,7 +112,11 @@ def ingest_files(spark: SparkSession, src: str, target: str, checkpoint: str, gl
         paths = sorted(r.path for r in batch.select("path").collect())
         if not paths:
             return
-        parts = [rescue_drift(spark.read.parquet(p), schema) for p in paths]
+        # Files of one schema are read in one scan.
+        alike: dict[str, list[str]] = {}
+        for path in paths:
+            alike.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+        parts = [rescue_drift(spark.read.parquet(*group), schema) for group in alike.values()]
         data = parts[0]
         for part in parts[1:]:
             data = data.unionByName(part)

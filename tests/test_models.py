@@ -14,11 +14,11 @@ def test_fraud_scores_and_attributions(spark, root):
     scored = fraud.train_fraud_model(spark, root)
     bounds = scored.agg(F.min("fraud_probability"), F.max("fraud_probability")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
-    model = fraud._saved_fraud_model(spark, root)
+    model, folder = fraud.saved_fraud_model(spark, root)
     window = model_inputs(fraud.scoring_window(fraud.fct_transactions(spark, root)))
     once = window.groupBy("transaction_id").count().filter("count = 1").select("transaction_id")
     rows = window.join(once, "transaction_id")
-    att = feature_attributions(model, fraud.model_path(spark, root, "fraud_model"), rows, ["transaction_id"],
+    att = feature_attributions(model, folder, rows, ["transaction_id"],
                                fraud.FRAUD_SPEC)
     per_row = att.groupBy("transaction_id", "base_value", "margin").agg(F.sum("attribution").alias("total"))
     raw = model.transform(rows).select("transaction_id", vector_to_array("rawPrediction")[1].alias("raw"))
