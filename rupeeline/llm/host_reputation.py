@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rupeeline.llm.sharing import settled
+from rupeeline.llm.sharing import join_hot, join_narrow, settled
 
 LEVELS = ("suffix", "domain", "host")
 
@@ -49,7 +49,8 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], least: floa
     rule, said = matching_rule(F.col("host"), F.col("path"), rules)
     split = split.withColumn("rule", rule).withColumn("said", said)
     names = F.split("host", r"\.")
-    hosts = settled(split.groupBy("host").agg(F.count(F.when(F.col("said") == "allow", 1)).alias("good"), F.count("said").alias("n"))
+    hosts = settled(split.groupBy("host").agg(F.count(F.when(F.col("said") == "allow", 1)).alias("good"), F.count("said").alias("n"),
+                                                F.count("*").alias("pages"))
                     .withColumn("domain", F.array_join(F.slice(names, F.greatest(F.size(names) - 1, F.lit(1)), 2), "."))
                     .withColumn("suffix", F.element_at(names, -1)))
     share = hosts.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("share")).select(F.coalesce("share", F.lit(0.5)).alias("share"))
@@ -59,10 +60,10 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], least: floa
         sums = sums.join(F.broadcast(_strength(sums)))
         mass = F.col("strength") + F.col("m")
         sums = sums.select(level, ((F.col("strength") * F.col("above") + F.col("g")) / mass).alias("new"), mass.alias("mass"))
-        known = known.drop("mass").join(sums, level).withColumn("share", F.col("new")).drop("new")
+        known = join_narrow(known.drop("mass"), sums, level, max_rows=100_000).withColumn("share", F.col("new")).drop("new")
     spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("mass") + 1))
-    judged = known.select("host", F.col("share").alias("good_share"), F.least(F.lit(1.0), F.col("share") + bound * spread).alias("upper_bound"))
-    return split.join(judged, "host").select(
+    judged = known.select("host", "pages", F.col("share").alias("good_share"), F.least(F.lit(1.0), F.col("share") + bound * spread).alias("upper_bound"))
+    return join_hot(split, settled(judged), "host", "pages").select(
         "page_id", "host", "path", "rule",
         F.coalesce("said", F.when(F.col("upper_bound") < least, "block").otherwise("allow")).alias("verdict"), "good_share", "upper_bound")
 

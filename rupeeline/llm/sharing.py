@@ -31,6 +31,20 @@ def join_narrow(left: DataFrame, right: DataFrame, on: str | list[str], how: str
     return left.join(F.broadcast(right) if small else right, on, how)
 
 
+def join_hot(left: DataFrame, right: DataFrame, on: str, rows: str, share: int = 10_000) -> DataFrame:
+    """Inner join with ``right``, which has one row per key and in ``rows`` how many rows of ``left`` have that key.
+
+    Keys with more than one in ``share`` of all rows are joined by broadcast, so none of
+    them fills a task. There are fewer than ``share`` of them, whatever the size of the data.
+    All other keys are shuffled. Both sides are read twice. The column ``rows`` is dropped.
+    """
+    total = right.agg(F.sum(rows)).first()[0] or 0
+    is_hot = F.col(rows) * share > total
+    hot, rest = right.where(is_hot).drop(rows), right.where(~is_hot).drop(rows)
+    others = left.join(F.broadcast(hot.select(on)), on, "left_anti")
+    return left.join(F.broadcast(hot), on).unionByName(others.join(rest, on))
+
+
 def shuffle_width(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
