@@ -14,7 +14,7 @@ from rupeeline.operators.ranking import date_cut_exact, assign_split, evaluate_s
 from rupeeline.plans import fraud
 from rupeeline.plans.staging import stg_transactions
 from rupeeline.session import ensure_utc, table_path
-from rupeeline.sources.tables import current_version, read_landing, write_table
+from rupeeline.sources.tables import current_version, read_landing, read_table, write_table
 
 FRAUD_SPEC = gb.FeatureSpec(fraud.FRAUD_NUMERIC, fraud.FRAUD_BOOLEAN, fraud.FRAUD_CATEGORICAL)
 
@@ -143,7 +143,8 @@ def saved_fraud_model(spark: SparkSession, root: str) -> tuple[PipelineModel, st
 
 def fraud_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Holdout metrics of the fraud model and precision / recall at the 0.5 threshold."""
-    scored = train_fraud_model(spark, root)
+    saved_fraud_model(spark, root)
+    scored = read_table(spark, "fraud_test_scores", root)
     metrics = evaluate_scores(scored, "fraud_probability", "is_fraud")
     flagged = scored.agg(
         F.count_if(F.col("fraud_probability") >= FLAG_THRESHOLD).alias("flagged"),
@@ -156,10 +157,12 @@ def fraud_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scoring_window(fct: DataFrame, days: int = SCORING_WINDOW_DAYS) -> DataFrame:
-    """Rows dated within ``days`` of the newest transaction date (a one-row broadcast anchor)."""
-    anchor = fct.agg(F.max("transaction_date").alias("_max"))
-    return (fct.crossJoin(F.broadcast(anchor))
-            .filter(F.col("transaction_date") >= F.date_sub(F.col("_max"), days)).drop("_max"))
+    """Rows dated within ``days`` of the newest transaction date.
+
+    The newest date is read first, so that the filter is a constant which reaches the Parquet reader.
+    """
+    newest = fct.agg(F.max("transaction_date")).first()[0]
+    return fct.filter(F.col("transaction_date") >= F.date_sub(F.lit(newest).cast("date"), days))
 
 
 def build_fraud_predictions(spark: SparkSession, root: str, model: PipelineModel | None = None) -> DataFrame:

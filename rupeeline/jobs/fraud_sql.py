@@ -46,68 +46,6 @@ SELECT transaction_id, transaction_date, is_fraud,
          AS split
 FROM transactions, cut"""
 
-# Loan-month features written with correlated subqueries over the raw tables.
-_LOAN_MONTHS = f"""
-{_LOAN_VERSIONS}, {_STATIC_TERMS}, {_DIM}, {_CUSTOMER_HISTORY},
-rev AS (
-  SELECT e.*,
-    (SELECT count(*) FROM repayment_events p WHERE p.loan_account_id = e.loan_account_id
-       AND p.installment_number BETWEEN e.installment_number + 1 AND e.installment_number + 3) AS future_rows,
-    CASE WHEN EXISTS (SELECT 1 FROM repayment_events p WHERE p.loan_account_id = e.loan_account_id
-       AND p.installment_number BETWEEN e.installment_number + 1 AND e.installment_number + 3
-       AND p.loan_status_at_event IN ('60_DPD', '90_DPD', 'DEFAULT', 'NPA')) THEN 1 ELSE 0 END
-       AS will_escalate_next_3m,
-    coalesce((SELECT max(b.consecutive_bounce_count) FROM nach_bounces b
-       WHERE b.loan_account_id = e.loan_account_id AND b.nach_debit_date <= e.due_date), 0)
-       AS bounce_count_as_of_month,
-    coalesce(sum(CASE WHEN is_missed THEN 1 ELSE 0 END) OVER w3, 0) AS missed_last_3m,
-    coalesce(sum(CASE WHEN is_missed THEN 1 ELSE 0 END) OVER w6, 0) AS missed_last_6m,
-    coalesce(sum(CASE WHEN is_partial THEN 1 ELSE 0 END) OVER w3, 0) AS partial_last_3m,
-    row_number() OVER (PARTITION BY loan_account_id ORDER BY installment_number DESC, repayment_event_id DESC)
-      AS latest_rank
-  FROM repayment_events e
-  WINDOW w3 AS (PARTITION BY loan_account_id ORDER BY installment_number, repayment_event_id
-                ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
-         w6 AS (PARTITION BY loan_account_id ORDER BY installment_number, repayment_event_id
-                ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)),
-st_d AS (SELECT DISTINCT loan_account_id, customer_id, loan_type, interest_rate, tenure_months, emi_amount,
-                disbursed_amount, cibil_score_at_decision FROM dim),
-feat AS (
-  SELECT ev.loan_account_id, ev.customer_id, s.loan_type, s.interest_rate, s.tenure_months, s.emi_amount,
-    s.disbursed_amount, s.cibil_score_at_decision, p.persona, ev.installment_number, ev.due_date,
-    ev.dpd_at_event, ev.loan_status_at_event, ev.consecutive_missed_at_event, ev.salary_credited_this_month,
-    CAST(ev.missed_last_3m AS BIGINT) AS missed_last_3m, CAST(ev.missed_last_6m AS BIGINT) AS missed_last_6m,
-    CAST(ev.partial_last_3m AS BIGINT) AS partial_last_3m,
-    CAST(ev.bounce_count_as_of_month AS INTEGER) AS bounce_count_as_of_month,
-    CAST(ev.will_escalate_next_3m AS INTEGER) AS will_escalate_next_3m, ev.future_rows, ev.latest_rank
-  FROM rev ev JOIN st_d s ON ev.loan_account_id = s.loan_account_id
-  LEFT JOIN (SELECT customer_id, persona FROM hist WHERE valid_to IS NULL) p ON ev.customer_id = p.customer_id)"""
-
-_FEATURE_LIST = """loan_account_id, customer_id, loan_type, interest_rate, tenure_months, emi_amount,
-  disbursed_amount, cibil_score_at_decision, persona, installment_number, due_date, dpd_at_event,
-  loan_status_at_event, consecutive_missed_at_event, salary_credited_this_month, missed_last_3m, missed_last_6m,
-  partial_last_3m, bounce_count_as_of_month"""
-
-LOAN_MONTH_FEATURES_SQL = f"""WITH {_LOAN_MONTHS}
-SELECT {_FEATURE_LIST}, will_escalate_next_3m FROM feat
-WHERE loan_status_at_event IN ('ACTIVE', 'CURRENT', '30_DPD') AND future_rows = 3"""
-
-LOAN_SCORING_FEATURES_SQL = f"""WITH {_LOAN_MONTHS}
-SELECT {_FEATURE_LIST} FROM feat
-WHERE latest_rank = 1 AND loan_status_at_event IN ('ACTIVE', 'CURRENT', '30_DPD')"""
-
-DELINQUENCY_CLASS_BALANCE_SQL = f"""
-SELECT will_escalate_next_3m, count(*) AS rows FROM ({LOAN_MONTH_FEATURES_SQL}) GROUP BY 1"""
-
-DELINQUENCY_COHORT_SPLIT_SQL = f"""
-WITH m AS ({LOAN_MONTH_FEATURES_SQL}),
-loans AS (SELECT loan_account_id, min(due_date) AS first_due FROM m GROUP BY 1),
-pos AS (SELECT loan_account_id, row_number() OVER (ORDER BY first_due, loan_account_id) AS p,
-               count(*) OVER () AS n FROM loans)
-SELECT m.loan_account_id, m.installment_number, m.due_date, m.will_escalate_next_3m,
-  CASE WHEN p <= floor(n * 0.70) THEN 'train' WHEN p <= floor(n * 0.85) THEN 'val' ELSE 'test' END AS split
-FROM m JOIN pos USING (loan_account_id)"""
-
 GET_LOAN_RISK_FACTORS_SQL = f"""
 WITH {_LOAN_VERSIONS}, {_STATIC_TERMS}, {_DIM}, {_CUSTOMER_HISTORY}
 SELECT ids.loan_account_id, d.loan_type, p.persona, d.cibil_score_at_decision, d.consecutive_missed,

@@ -6,6 +6,8 @@ needs, and returns the published (or lazily defined) result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from rupeeline.plans import loans
 from rupeeline.plans.staging import STAGERS
 from rupeeline.session import ensure_utc, table_path
 from rupeeline.sources.clustering import cluster_table
-from rupeeline.sources.tables import read_landing, write_table
+from rupeeline.sources.tables import read_landing, read_table, write_table
 
 # Instants of the two customer snapshot runs.
 SNAPSHOT_RUNS = ("2024-01-01T00:00:00Z", "2025-01-01T00:00:00Z")
@@ -101,17 +103,25 @@ def kpi_portfolio_default_rate(spark: SparkSession, root: str) -> DataFrame:
     return write_table(kpi, "kpi_portfolio_default_rate", root).orderBy("loan_type")
 
 
-def customer_history(spark: SparkSession, root: str) -> DataFrame:
-    """Run both snapshot runs, each written to its own folder, and return the final history."""
+def customer_history(spark: SparkSession, root: str, runs: Sequence[str] = SNAPSHOT_RUNS) -> DataFrame:
+    """The customer history after the given snapshot runs, oldest first.
+
+    The history after each run is stored in the run's own folder. A run that is stored
+    is not repeated, so a later session adds a run by naming it after the earlier ones.
+    The last run sees the customers as they are, earlier ones those updated before the run.
+    """
     ensure_utc(spark)
     customers = staged(spark, root, "customers")
     base = table_path(spark, root, "customer_snapshot")
     history = None
-    for run in SNAPSHOT_RUNS:
-        run_at = instant(run)
-        merged = cust.customer_snapshot_run(history, customers, run_at, cutoff=run_at if run != SNAPSHOT_RUNS[-1] else None)
-        tag = run.replace("-", "").replace(":", "")
-        history = write_table(merged, "customer_snapshot", root, path=f"{base}/run_{tag}")
+    for run in runs:
+        folder = f"{base}/run_{run.replace('-', '').replace(':', '')}"
+        stored = read_table(spark, "customer_snapshot", root, path=folder)
+        if stored is None:
+            run_at = instant(run)
+            merged = cust.customer_snapshot_run(history, customers, run_at, cutoff=run_at if run != runs[-1] else None)
+            stored = write_table(merged, "customer_snapshot", root, path=folder)
+        history = stored
     return history
 
 

@@ -17,10 +17,9 @@ def get_dq_summary(spark: SparkSession, root: str) -> DataFrame:
 def get_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
     from rupeeline.jobs.fraud import kpi_fraud_incidence
     from rupeeline.jobs.loans import kpi_npa_by_persona, kpi_portfolio_default_rate
-    lk.register(spark, {"kpi_portfolio_default_rate": kpi_portfolio_default_rate(spark, root),
-                        "kpi_fraud_incidence": kpi_fraud_incidence(spark, root),
-                        "kpi_npa_by_persona": kpi_npa_by_persona(spark, root)},
-                [lk.GET_PORTFOLIO_SUMMARY])
+    summary = lk.portfolio_summary(kpi_portfolio_default_rate(spark, root), kpi_fraud_incidence(spark, root),
+                                   kpi_npa_by_persona(spark, root))
+    lk.register(spark, {"portfolio_summary": summary}, [lk.GET_PORTFOLIO_SUMMARY])
     return spark.sql("SELECT * FROM get_portfolio_summary()")
 
 
@@ -46,8 +45,8 @@ def get_loan_risk_score(spark: SparkSession, root: str) -> DataFrame:
 def get_loan_risk_factors(spark: SparkSession, root: str) -> DataFrame:
     """Call the risk-factor lookup for every disbursed loan."""
     from rupeeline.jobs.loans import customer_history, dim_loan_account
-    lk.register(spark, {"dim_loan_account": dim_loan_account(spark, root),
-                        "customer_snapshot": customer_history(spark, root),
+    factors = lk.loan_risk_factors(dim_loan_account(spark, root), customer_history(spark, root))
+    lk.register(spark, {"loan_risk_factors": factors,
                         "landing_disbursements": read_landing(spark, root, "disbursements")},
                 [lk.GET_LOAN_RISK_FACTORS])
     return spark.sql("SELECT f.* FROM (SELECT DISTINCT loan_account_id FROM landing_disbursements) ids, "

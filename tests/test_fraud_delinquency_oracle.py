@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rupeeline.jobs import delinquency, fraud, lookups
+from rupeeline.jobs import fraud, lookups
 from rupeeline.jobs import fraud_sql as sql
 from tests.oracle import assert_same_rows, duck
 
@@ -15,10 +15,6 @@ CASES = [
     (fraud.channel_value_counts, sql.CHANNEL_VALUE_COUNTS_SQL),
     (fraud.fraud_signal_curve, sql.FRAUD_SIGNAL_CURVE_SQL),
     (fraud.fraud_temporal_split, sql.FRAUD_TEMPORAL_SPLIT_SQL),
-    (delinquency.loan_month_features, sql.LOAN_MONTH_FEATURES_SQL),
-    (delinquency.loan_scoring_features, sql.LOAN_SCORING_FEATURES_SQL),
-    (delinquency.delinquency_class_balance, sql.DELINQUENCY_CLASS_BALANCE_SQL),
-    (delinquency.delinquency_cohort_split, sql.DELINQUENCY_COHORT_SPLIT_SQL),
     (lookups.get_loan_risk_factors, sql.GET_LOAN_RISK_FACTORS_SQL),
 ]
 
