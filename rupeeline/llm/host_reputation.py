@@ -60,10 +60,10 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], least: floa
         sums = sums.join(F.broadcast(_strength(sums)))
         mass = F.col("strength") + F.col("m")
         sums = sums.select(level, ((F.col("strength") * F.col("above") + F.col("g")) / mass).alias("new"), mass.alias("mass"))
-        known = join_narrow(known.drop("mass"), sums, level, max_rows=100_000).withColumn("share", F.col("new")).drop("new")
+        known = settled(join_narrow(known.drop("mass"), sums, level, max_rows=100_000).withColumn("share", F.col("new")).drop("new"))
     spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("mass") + 1))
     judged = known.select("host", "pages", F.col("share").alias("good_share"), F.least(F.lit(1.0), F.col("share") + bound * spread).alias("upper_bound"))
-    return join_hot(split, settled(judged), "host", "pages").select(
+    return join_hot(split, judged, "host", "pages").select(
         "page_id", "host", "path", "rule",
         F.coalesce("said", F.when(F.col("upper_bound") < least, "block").otherwise("allow")).alias("verdict"), "good_share", "upper_bound")
 

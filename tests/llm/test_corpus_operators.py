@@ -16,6 +16,7 @@ from rupeeline.llm.near_copies import keep_first_copies, near_copies
 from rupeeline.llm.page_text import decode, extract_main_text, fit_page_model
 from rupeeline.llm.quality import fit_quality_model, keep_good, score_quality
 from rupeeline.llm.repeated_text import remove_repeats
+from rupeeline.llm.sharing import join_hot
 from rupeeline.llm.source_mix import mix_sources
 from rupeeline.llm.toxicity import fit_toxicity_model, score_toxicity
 from rupeeline.llm.vector_links import link_vectors
@@ -148,6 +149,14 @@ def test_licenses_and_urls(spark):
     assert (got[3].host, got[4].path, got[5].rule) == ("", "", None) and got[5].verdict in ("allow", "block")
 
 
+def test_join_of_hot_and_other_keys(spark):
+    left = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(30)], "id long, k string")
+    right = left.groupBy("k").count().selectExpr("k", "count n", "upper(k) big")
+    got = join_hot(left, right, "k", "n", share=4)
+    assert got.columns == ["k", "id", "big"]
+    assert sorted(r.id for r in got.collect()) == list(range(30)) and got.where("big <> upper(k)").isEmpty()
+
+
 def test_vector_links_match_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(150, 16))
