@@ -1,46 +1,64 @@
 """Window building blocks that stay exact and balanced when one key is very busy.
 
-A per-key time window normally puts every row of a key into one task.  Here a
-key's rows are split into fixed time buckets; each bucket also receives the
-rows of a look-back *halo* just before it, so any frame that looks back at
-most ``halo`` is complete inside the bucket.  Look-backs without a bound are
-answered from per-bucket summaries of the earlier buckets, which are small
-(one row per key and bucket).  A busy key is therefore spread over as many
-tasks as it has buckets, and the output has each input row exactly once.
+A key's rows are dealt into short time buckets instead of one group per key.  What
+a bucket's windows need from before it arrives as context: the rows of the bucket
+before, the rows of the bucket where the long look-back begins, and one summary
+row that stands for everything between.  The windows then run once, over groups
+that hold a few buckets' rows however long the look-back is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 CORE = "_core"
+SUM = "_sum"
+COUNT = "_count"
 
 
 def bucket_of(t_micros: Column, bucket_micros: int) -> Column:
     return F.floor(t_micros / F.lit(bucket_micros)).cast("long")
 
 
-def with_halo(df: DataFrame, t_col: str, bucket_micros: int, halo_micros: int) -> DataFrame:
-    """Assign each row to its time bucket and copy it into the next bucket's halo.
+def with_history(df: DataFrame, key: str, t_col: str, value: str, seen: Sequence[str], bucket_micros: int,
+                 span: int) -> DataFrame:
+    """Rows of ``df`` by (``key``, time bucket), each bucket with the history its windows need.
 
-    A row lands in bucket ``b`` (``_core`` true) and, when it lies within
-    ``halo_micros`` of the next bucket's start, also in ``b + 1`` as context.
-    ``halo_micros`` must not exceed ``bucket_micros`` so one copy suffices.
+    Rows with ``_core`` true are the input, once each.  The others are context for:
+
+    * counts over look-backs of at most one bucket,
+    * sums of ``_sum`` and ``_count`` (``value`` and its non-NULL count) over look-backs of ``span`` buckets,
+    * the latest earlier row of the key, and of the key with the same value of each column of ``seen``.
+
+    Take a count or sum over a look-back as the difference of two running totals:
+    older context is in both and cancels out.  Context rows keep only the columns named here.
     """
-    if halo_micros > bucket_micros:
-        raise ValueError("halo longer than a bucket")
-    t = F.col(t_col)
-    b = bucket_of(t, bucket_micros)
-    next_start = (b + 1) * F.lit(bucket_micros)
-    targets = F.when(t >= next_start - F.lit(halo_micros), F.array(b, b + 1)).otherwise(F.array(b))
-    return (df.withColumn("_home", b)
-            .withColumn(BUCKET, F.explode(targets))
-            .withColumn(CORE, F.col(BUCKET) == F.col("_home"))
-            .drop("_home"))
+    if span < 3:
+        raise ValueError("the long look-back must span at least three buckets")
+    home = bucket_of(F.col(t_col), bucket_micros)
+    narrow = df.withColumns({SUM: F.col(value).cast("decimal(38,8)"), COUNT: F.col(value).isNotNull().cast("long")})
+    places = F.array(*[F.struct((home + F.lit(step)).alias(BUCKET), F.lit(step == 0).alias(CORE)) for step in (0, 1, span)])
+    context = {key, t_col, SUM, COUNT, *seen}
+    rows = narrow.select("*", F.inline(places)).select(
+        *[c if c in context else F.when(F.col(CORE), F.col(c)).alias(c) for c in narrow.columns], BUCKET, CORE)
+
+    by = [key, *seen, BUCKET]
+    whole_key = reduce(Column.__and__, [F.grouping(c) == 1 for c in seen], F.lit(True))
+    per = (narrow.select(key, *seen, t_col, SUM, COUNT, home.alias(BUCKET))
+           .groupingSets([[key, BUCKET], *[[key, c, BUCKET] for c in seen]], *by)
+           .agg(F.grouping_id().alias("_set"), F.max(t_col).alias(t_col),
+                F.when(whole_key, F.sum(SUM)).alias(SUM), F.when(whole_key, F.sum(COUNT)).alias(COUNT)))
+    earlier = Window.partitionBy(key, *seen, "_set").orderBy(BUCKET)
+    between = earlier.rangeBetween(1 - span, -2)
+    summary = per.select(key, *seen, BUCKET, F.lit(False).alias(CORE),
+                         F.max(t_col).over(earlier.rangeBetween(Window.unboundedPreceding, -2)).alias(t_col),
+                         F.sum(SUM).over(between).alias(SUM), F.sum(COUNT).over(between).alias(COUNT))
+    return rows.unionByName(summary.filter(F.col(t_col).isNotNull()), allowMissingColumns=True)
 
 
 def trailing_count(keys: Sequence[str], t_col: str, lookback_micros: int) -> Column:
@@ -55,45 +73,12 @@ def trailing_count(keys: Sequence[str], t_col: str, lookback_micros: int) -> Col
     return upto - before
 
 
-def trailing_sum_count(keys: Sequence[str], t_col: str, value: Column, start_micros: int,
-                       end_micros: int) -> tuple[Column, Column]:
-    """Exact sum and count of ``value`` over ``[t - start, t - end]`` (``start > end >= 0``).
+def trailing_total(keys: Sequence[str], t_col: str, value: str, start_micros: int, end_micros: int) -> Column:
+    """Exact sum of ``value`` over ``[t - start, t - end]`` (``start > end >= 0``), 0 when empty.
 
-    Prefix sums are taken in decimal so the subtraction does not drift.
+    Running totals of decimals and integers subtract without drift.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(t_col))
-    hi = w.rangeBetween(Window.unboundedPreceding, -end_micros)
-    lo = w.rangeBetween(Window.unboundedPreceding, -(start_micros + 1))
-    dec = value.cast("decimal(30,8)")
-    total = F.coalesce(F.sum(dec).over(hi), F.lit(0)) - F.coalesce(F.sum(dec).over(lo), F.lit(0))
-    count = F.count(value).over(hi) - F.count(value).over(lo)
-    return total, count
-
-
-def prior_bucket_summary(df: DataFrame, keys: Sequence[str], home_bucket: Column, value: Column,
-                         how: str) -> DataFrame:
-    """Per key and bucket, ``max`` or ``count`` of ``value`` over all *earlier* buckets.
-
-    The summary has one row per key and non-empty bucket; partial aggregation
-    collapses busy keys before the shuffle.
-    """
-    agg = F.max(value) if how == "max" else F.count(value)
-    per = df.groupBy(*keys, home_bucket.alias(BUCKET)).agg(agg.alias("_v"))
-    w = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("_v").over(w) if how == "max" else F.coalesce(F.sum("_v").over(w), F.lit(0))
-    return per.select(*keys, BUCKET, prior.alias("_prior"))
-
-
-def latest_before_halo(df: DataFrame, keys: Sequence[str], t_col: str, bucket_micros: int, halo_micros: int) -> DataFrame:
-    """Per key and bucket, the latest time that is too old to be in the bucket's own rows or halo.
-
-    A frame that ends shortly before the current row skips rows of the halo on
-    purpose; completing it from all earlier rows would bring those back.
-    """
-    home = bucket_of(F.col(t_col), bucket_micros)
-    early = F.when(F.col(t_col) < (home + 1) * F.lit(bucket_micros) - F.lit(halo_micros), F.col(t_col))
-    per = df.groupBy(*keys, home.alias(BUCKET)).agg(F.max(t_col).alias("_all"), F.max(early).alias("_early"))
-    w = Window.partitionBy(*keys).orderBy(BUCKET)
-    prior = F.greatest(F.max("_all").over(w.rangeBetween(Window.unboundedPreceding, -2)),
-                       F.max("_early").over(w.rangeBetween(Window.unboundedPreceding, -1)))
-    return per.select(*keys, BUCKET, prior.alias("_prior"))
+    upto = F.sum(value).over(w.rangeBetween(Window.unboundedPreceding, -end_micros))
+    before = F.sum(value).over(w.rangeBetween(Window.unboundedPreceding, -(start_micros + 1)))
+    return F.coalesce(upto, F.lit(0)) - F.coalesce(before, F.lit(0))

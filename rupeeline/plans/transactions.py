@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from rupeeline.functions.columns import (
     MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, is_night_transaction,
 )
-from rupeeline.operators.windows import (
-    BUCKET, CORE, bucket_of, latest_before_halo, prior_bucket_summary, trailing_count, trailing_sum_count, with_halo,
-)
+from rupeeline.operators.windows import BUCKET, CORE, COUNT, SUM, trailing_count, trailing_total, with_history
 
 FCT_TRANSACTION_COLUMNS = (
     "transaction_id", "customer_id", "account_id", "loan_account_id", "transaction_type", "transaction_mode",
@@ -28,7 +26,7 @@ _SOURCE_COLUMNS = (
 
 AMOUNT_BASELINE_DAYS = 30
 NEW_CATEGORY_DAYS = 90
-DEFAULT_BUCKET_DAYS = 60
+DEFAULT_BUCKET_DAYS = 1
 
 
 def transaction_features(txns: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
@@ -46,56 +44,34 @@ def transaction_features(txns: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS
     * ``time_since_last_txn_mins``: whole-second gap to the previous row by
       ``(t, transaction_id)``, in minutes to 2 places.
 
-    Windows run per (customer, time bucket) with a 30-day halo, so a very busy
-    customer is spread over many tasks; the unbounded look-backs are completed
-    from per-bucket summaries for the few rows that need them.
+    Windows run per customer and bucket of ``bucket_days`` days, so a very busy customer is
+    spread over many tasks.  ``bucket_days`` must divide 30 and be at most 10.
     """
-    bucket = bucket_days * MICROS_PER_DAY
-    halo = AMOUNT_BASELINE_DAYS * MICROS_PER_DAY
+    span, rest = divmod(AMOUNT_BASELINE_DAYS, bucket_days)
+    if rest:
+        raise ValueError(f"bucket_days must divide {AMOUNT_BASELINE_DAYS}")
     base = txns.select(*_SOURCE_COLUMNS).withColumn("_t", F.unix_micros("transaction_timestamp"))
-    rows = with_halo(base, "_t", bucket, halo)
+    rows = with_history(base, "customer_id", "_t", "amount", ["device_id", "merchant_category"],
+                        bucket_days * MICROS_PER_DAY, span)
 
     part = ["customer_id", BUCKET]
-    total, count = trailing_sum_count(part, "_t", F.col("amount"), halo, MICROS_PER_SECOND)
+    baseline = (AMOUNT_BASELINE_DAYS * MICROS_PER_DAY, MICROS_PER_SECOND)
+    total = trailing_total(part, "_t", SUM, *baseline)
+    count = trailing_total(part, "_t", COUNT, *baseline)
     mean = F.when(count > 0, total.cast("double") / count).otherwise(F.col("amount"))
     prev = F.lag("_t").over(Window.partitionBy(*part).orderBy("_t", "transaction_id"))
     dev_before = F.count(F.lit(1)).over(Window.partitionBy(*part, "device_id").orderBy("_t")
                                         .rangeBetween(Window.unboundedPreceding, -1))
     cat_latest = F.max("_t").over(Window.partitionBy(*part, "merchant_category").orderBy("_t")
                                   .rangeBetween(Window.unboundedPreceding, -MICROS_PER_SECOND))
-    feats = (rows
-             .withColumn("velocity_1hr", trailing_count(part, "_t", MICROS_PER_HOUR))
-             .withColumn("velocity_24hr", trailing_count(part, "_t", 24 * MICROS_PER_HOUR))
-             .withColumn("amount_vs_30d_avg_ratio", F.round(F.try_divide(F.col("amount"), mean), 4))
-             .withColumn("_prev", prev)
-             .withColumn("_dev_before", dev_before)
-             .withColumn("_cat_latest", cat_latest)
-             .filter(F.col(CORE)))
-
-    need_prev = F.col("_prev").isNull()
-    need_dev = F.col("device_id").isNotNull() & (F.col("_dev_before") == 0)
-    need_cat = F.col("merchant_category").isNotNull() & F.col("_cat_latest").isNull()
-    settled = feats.filter(~(need_prev | need_dev | need_cat))
-    pending = feats.filter(need_prev | need_dev | need_cat)
-
-    home = bucket_of(F.col("_t"), bucket)
-    last_any = prior_bucket_summary(base, ["customer_id"], home, F.col("_t"), "max") \
-        .withColumnRenamed("_prior", "_carry_prev")
-    dev_seen = prior_bucket_summary(base.filter(F.col("device_id").isNotNull()), ["customer_id", "device_id"],
-                                    home, F.col("_t"), "count").withColumnRenamed("_prior", "_carry_dev")
-    cat_last = latest_before_halo(base.filter(F.col("merchant_category").isNotNull()),
-                                  ["customer_id", "merchant_category"], "_t", bucket, halo) \
-        .withColumnRenamed("_prior", "_carry_cat")
-    completed = (pending
-                 .join(last_any, ["customer_id", BUCKET], "left")
-                 .join(dev_seen, ["customer_id", "device_id", BUCKET], "left")
-                 .join(cat_last, ["customer_id", "merchant_category", BUCKET], "left")
-                 .withColumn("_prev", F.coalesce("_prev", "_carry_prev"))
-                 .withColumn("_dev_before", F.col("_dev_before") + F.coalesce("_carry_dev", F.lit(0)))
-                 .withColumn("_cat_latest", F.coalesce("_cat_latest", "_carry_cat"))
-                 .drop("_carry_prev", "_carry_dev", "_carry_cat"))
-
-    out = settled.unionByName(completed)
+    out = (rows
+           .withColumn("velocity_1hr", trailing_count(part, "_t", MICROS_PER_HOUR))
+           .withColumn("velocity_24hr", trailing_count(part, "_t", 24 * MICROS_PER_HOUR))
+           .withColumn("amount_vs_30d_avg_ratio", F.round(F.try_divide(F.col("amount"), mean), 4))
+           .withColumn("_prev", prev)
+           .withColumn("_dev_before", dev_before)
+           .withColumn("_cat_latest", cat_latest)
+           .filter(F.col(CORE)))
     seconds = F.floor(F.col("_t") / F.lit(MICROS_PER_SECOND))
     prev_seconds = F.floor(F.col("_prev") / F.lit(MICROS_PER_SECOND))
     return out.select(

@@ -70,7 +70,7 @@ def test_new_category_ninety_day_edge(spark):
 def test_gap_cuts_to_whole_seconds_across_buckets(spark):
     df = txns(spark, [("t1", "2024-01-01 10:00:00.900", 1.0, "A", "D"), ("t2", "2024-01-01 10:00:01.100", 1.0, "A", "D"),
                       ("t3", "2024-12-01 10:00:01.100", 1.0, "A", "D")])
-    out = by_id(transaction_features(df, bucket_days=31), "time_since_last_txn_mins")
+    out = by_id(transaction_features(df, bucket_days=10), "time_since_last_txn_mins")
     assert out["t1"] is None and out["t2"] == 0.02
     assert out["t3"] == round((ts("2024-12-01 10:00:01") - ts("2024-01-01 10:00:01")).total_seconds() / 60, 2)
 

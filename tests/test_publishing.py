@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from rupeeline.operators.windows import BUCKET, latest_before_halo
+from rupeeline.operators.windows import BUCKET, CORE, COUNT, SUM, with_history
 from rupeeline.plans import quality
 from rupeeline.plans.transactions import transaction_features
 from rupeeline.sources.tables import read_table, write_table
@@ -40,17 +40,19 @@ def test_mean_amount_keeps_its_precision(spark):
 
 
 def test_category_stays_new_just_after_a_bucket_edge(spark):
-    edge = 60 * 86_400 * 329  # a border of the 60-day buckets, in seconds
+    edge = 60 * 86_400 * 329  # midnight, where two buckets meet, in seconds
     at = lambda s: datetime.fromtimestamp(edge + s, timezone.utc)
     rows = [("a", at(-0.25), 1, "x"), ("b", at(0.25), 1, "x"), ("c", at(5), 1, "x")]
     got = {r.transaction_id: r.is_new_merchant_category for r in transaction_features(_transactions(spark, rows)).collect()}
     assert got == {"a": True, "b": True, "c": False}
 
 
-def test_latest_before_halo_skips_rows_that_the_bucket_has(spark):
-    df = spark.createDataFrame([("k", t) for t in (5, 95, 205)], "k string, t long")
-    got = {r[BUCKET]: r._prior for r in latest_before_halo(df, ["k"], "t", 100, 10).collect()}
-    assert got == {0: None, 2: 95}
+def test_history_stands_for_the_buckets_between(spark):
+    df = spark.createDataFrame([("k", t, 1.0, "d") for t in (5, 95, 205, 510)], "k string, t long, v double, d string")
+    rows = with_history(df, "k", "t", "v", ["d"], 100, 5).where(F.col(BUCKET) == 5).collect()
+    assert [r.t for r in rows if r[CORE]] == [510]
+    assert sorted((r.t, r.d, r[SUM], r[COUNT]) for r in rows if not r[CORE] and r.d and r[COUNT]) == [(5, "d", 1, 1), (95, "d", 1, 1)]
+    assert [(r.t, r[SUM], r[COUNT]) for r in rows if not r[CORE] and r.d is None] == [(205, 1, 1)]
 
 
 def test_rules_quote_values_in_full(spark):

@@ -21,11 +21,11 @@ def test_matches_reference_sql(spark, root, odd_root, name, query, which):
 
 
 def test_small_buckets_agree(spark, root):
-    """Narrow buckets (many halos and carries) give the same rows as wide ones."""
+    """One-day buckets give the same rows as ten-day ones."""
     from rupeeline.plans.staging import stg_transactions
     from rupeeline.plans.transactions import transaction_features
     from rupeeline.sources.tables import read_landing
     txns = stg_transactions(read_landing(spark, root, "transactions"))
-    wide = transaction_features(txns, bucket_days=3650)
-    narrow = transaction_features(txns, bucket_days=31)
+    wide = transaction_features(txns, bucket_days=10)
+    narrow = transaction_features(txns, bucket_days=1)
     assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
