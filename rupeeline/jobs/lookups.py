@@ -51,3 +51,13 @@ def get_loan_risk_factors(spark: SparkSession, root: str) -> DataFrame:
                 [lk.GET_LOAN_RISK_FACTORS])
     return spark.sql("SELECT f.* FROM (SELECT DISTINCT loan_account_id FROM landing_disbursements) ids, "
                      "LATERAL get_loan_risk_factors(ids.loan_account_id) f")
+
+
+def pii_masking_functions(spark: SparkSession, root: str) -> DataFrame:
+    """Register the SQL masking functions and show the customer history as both kinds of caller see it."""
+    from rupeeline.jobs.loans import customer_history
+    lk.register_masking(spark)
+    return spark.sql("""SELECT customer_id, valid_from,
+       mask_pan(pan_number, false) AS pan_masked, mask_aadhaar(aadhaar_last4, false) AS aadhaar_masked,
+       mask_pan(pan_number, true) AS pan_clear, mask_aadhaar(aadhaar_last4, true) AS aadhaar_clear
+FROM {history}""", history=customer_history(spark, root))

@@ -64,6 +64,22 @@ def asof_max(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts
             .select(*left_cols, out))
 
 
+def asof_latest(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, value: str) -> DataFrame:
+    """Per left row, ``value`` of the latest right row of the same key at or before it, else NULL.
+
+    Both sides are read in time order per key, so there is no band join.  Left rows
+    without a key match nothing and are spread over all tasks.
+    """
+    l = left.withColumns({"_t": F.col(left_ts), "_side": F.lit(1)})
+    r = (right.filter(F.col(key).isNotNull() & F.col(right_ts).isNotNull())
+         .select(key, value, F.col(right_ts).alias("_t"), F.lit(0).alias("_side")))
+    rows = l.unionByName(r, allowMissingColumns=True)
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*left.columns))
+    w = Window.partitionBy(key, spread).orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn(value, F.last(value, ignorenulls=True).over(w))
+            .filter(F.col("_side") == 1).select(*left.columns, value))
+
+
 def forward_label(events: DataFrame, key: str, seq: str, status: str, bad: Sequence[str],
                   horizon: int = 3, label: str = "label", future_count: str = "future_rows") -> DataFrame:
     """Label each row 1 when a row numbered ``seq+1 .. seq+horizon`` of its key is bad.

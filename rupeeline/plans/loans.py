@@ -240,9 +240,8 @@ def month_end_instants(first_month: str, last_month: str) -> DataFrame:
     return months.select("month", F.timestamp_micros(next_start - F.lit(1)).alias("month_end"))
 
 
-def monthly_default_rate(cdc_staged: DataFrame, disbursements: DataFrame, applications: DataFrame,
-                         first_month: str = "2023-01-01", last_month: str = "2024-12-01") -> DataFrame:
-    """Default rate by loan type at every month end from the versions in force then.
+def status_at_month_ends(cdc_staged: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """The status of every loan at each month end (UTC) from its first version on.
 
     Each version is expanded to the month ends inside its validity interval
     (a bounded ``sequence`` per row), so no range join is needed.
@@ -260,9 +259,15 @@ def monthly_default_rate(cdc_staged: DataFrame, disbursements: DataFrame, applic
         .otherwise(F.add_months(last_candidate, -1)))
     s = F.greatest(start_month, lo)
     e = F.least(end_month, hi)
-    expanded = (versions.withColumn("_s", s).withColumn("_e", e).filter(F.col("_s") <= F.col("_e"))
-                .select("loan_account_id", "loan_status",
-                        F.explode(F.sequence("_s", "_e", F.expr("interval 1 month"))).alias("month")))
+    return (versions.withColumn("_s", s).withColumn("_e", e).filter(F.col("_s") <= F.col("_e"))
+            .select("loan_account_id", "loan_status",
+                    F.explode(F.sequence("_s", "_e", F.expr("interval 1 month"))).alias("month")))
+
+
+def monthly_default_rate(cdc_staged: DataFrame, disbursements: DataFrame, applications: DataFrame,
+                         first_month: str = "2023-01-01", last_month: str = "2024-12-01") -> DataFrame:
+    """Default rate by loan type at every month end from the versions in force then."""
+    expanded = status_at_month_ends(cdc_staged, first_month, last_month)
     apps = (disbursements.select("loan_account_id", "application_id")
             .join(applications.select(F.col("application_id").alias("_a"), "loan_type"),
                   F.col("application_id") == F.col("_a"), "left")
