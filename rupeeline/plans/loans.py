@@ -230,16 +230,6 @@ def kpi_npa_by_persona(loans: DataFrame, customer_history: DataFrame) -> DataFra
             .orderBy(F.col("npa_rate").desc_nulls_last(), F.col("persona").asc_nulls_last()))
 
 
-def month_end_instants(first_month: str, last_month: str) -> DataFrame:
-    """Months and their last microsecond (UTC), generated on the executors."""
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    months = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(first_month)), F.to_date(F.lit(last_month)),
-                                                        F.expr("interval 1 month"))).alias("month"))
-    next_start = F.unix_date(F.add_months("month", 1)).cast("long") * F.lit(86_400_000_000)
-    return months.select("month", F.timestamp_micros(next_start - F.lit(1)).alias("month_end"))
-
-
 def status_at_month_ends(cdc_staged: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """The status of every loan at each month end (UTC) from its first version on.
 
