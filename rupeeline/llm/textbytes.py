@@ -101,15 +101,3 @@ def expand_ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """start[0], start[0]+1, ... count[0] values, then those of start[1], ..."""
     before = np.cumsum(count) - count
     return np.repeat(start - before, count) + np.arange(int(count.sum()))
-
-
-def hash_of_longs(values: np.ndarray) -> np.ndarray:
-    """What Spark's ``xxhash64`` gives for a column of longs."""
-    one, two, three, four, five = (np.uint64(p) for p in (
-        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
-    turn = lambda x, by: (x << np.uint64(by)) | (x >> np.uint64(64 - by))
-    state = (five + np.uint64(42 + 8)) ^ (turn(values.view(np.uint64) * two, 31) * one)
-    state = turn(state, 27) * one + four
-    state = (state ^ (state >> np.uint64(33))) * two
-    state = (state ^ (state >> np.uint64(29))) * three
-    return (state ^ (state >> np.uint64(32))).view(np.int64)

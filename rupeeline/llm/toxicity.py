@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rupeeline.llm.sharing import join_narrow, settled
-from rupeeline.llm.textbytes import LETTERS, RollingHash, expand_ranges, hash_of_longs, lowered, text_blocks, word_spans
+from rupeeline.llm.textbytes import LETTERS, RollingHash, expand_ranges, lowered, text_blocks, word_spans
 
 ORDER = 6
 DISCOUNT = 0.75
-SLOTS = 1 << 22
 CALIBRATION_ROWS = 20_000
 
 
@@ -81,26 +80,24 @@ def _shared_backoff(sequences: DataFrame) -> DataFrame:
 
 
 class ToxicityModel:
-    """Log-likelihood differences by sequence in a table of fixed size, and the curve from mean difference to score.
+    """Log-likelihood differences of all counted sequences, and the curve from mean difference to score.
 
-    Each sequence has a slot by its hash. Where several meet, the most frequent keeps it and
-    the others count as unseen, so the table can be sent to all tasks whatever the corpus holds.
+    The table grows with the number of distinct sequences, at 12 bytes each, so rare
+    expressions keep their values. It is sent to all tasks.
     """
 
-    def __init__(self, hashes: np.ndarray, values: np.ndarray) -> None:
-        self.value, self.check = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.uint16)
-        slot, check = self._place(hashes)
-        self.value[slot], self.check[slot] = values, check
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order].astype(np.float32)
         self.curve = None
 
-    @staticmethod
-    def _place(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = hashes.view(np.uint64)
-        return (hashes & np.uint64(SLOTS - 1)).astype(np.int64), ((hashes >> np.uint64(48)) | np.uint64(1)).astype(np.uint16)
-
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
-        slot, check = self._place(hash_of_longs(keys))
-        return np.where(self.check[slot] == check, self.value[slot], np.float32(np.nan))
+        """Value of each key, or NaN for those not in the table."""
+        if not len(self.keys):
+            return np.full(len(keys), np.nan, np.float32)
+        keys, place = np.unique(keys, return_inverse=True)  # a search in order stays in the cache
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.values[at], np.float32(np.nan))[place]
 
     def features(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each text: mean log-likelihood difference per byte, and that of its words that lean to the toxic model."""
@@ -161,13 +158,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, calibration_rows: int
     shared = _shared_backoff(counts).withColumnRenamed("seq", "short")
     seen = (counts.withColumn("context", context).withColumn("short", F.col("seq").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1)))
             .join(sums, "context").join(shared, "short")
-            .select(F.col("seq").alias("key"), (F.col("toxic") + F.col("plain")).alias("n"), (chance("toxic") - chance("plain")).alias("value")))
-    unseen = sums.select((-1 - F.col("context")).alias("key"), (F.col("toxic_all") + F.col("plain_all")).alias("n"),
-                         (F.log(left("toxic")) - F.log(left("plain"))).alias("value"))
-    hashed = seen.union(unseen).withColumn("hash", F.xxhash64("key"))
-    slots = (hashed.groupBy(F.col("hash").bitwiseAND(F.lit(SLOTS - 1)))
-             .agg(F.max(F.struct("n", "hash", "value")).alias("top")).select("top.hash", "top.value").toPandas())
-    model = ToxicityModel(slots["hash"].to_numpy(np.int64), slots["value"].to_numpy(float))
+            .select(F.col("seq").alias("key"), (chance("toxic") - chance("plain")).cast("float").alias("value")))
+    unseen = sums.select((-1 - F.col("context")).alias("key"), (F.log(left("toxic")) - F.log(left("plain"))).cast("float").alias("value"))
+    table = seen.union(unseen).toArrow()
+    model = ToxicityModel(table["key"].to_numpy(), table["value"].to_numpy())
     chosen = labels.where(fold == 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_rows)
     found = _scan(texts.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"), "array<double>", model,
                   lambda sent, x: pa.array(list(x), pa.list_(pa.float64()))).join(F.broadcast(chosen), "doc_id").toPandas()

@@ -18,7 +18,7 @@ from rupeeline.llm.quality import fit_quality_model, keep_good, score_quality
 from rupeeline.llm.repeated_text import remove_repeats
 from rupeeline.llm.sharing import join_hot
 from rupeeline.llm.source_mix import mix_sources
-from rupeeline.llm.toxicity import fit_toxicity_model, score_toxicity
+from rupeeline.llm.toxicity import _sequences, fit_toxicity_model, score_toxicity
 from rupeeline.llm.vector_links import link_vectors
 
 DOCS = "doc_id long, text string, source string"
@@ -124,6 +124,16 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     assert np.mean([(scores[i] >= 0.3) == toxic for i, _, _, toxic in rows[400:]]) > 0.95
 
 
+def test_toxicity_model_keeps_every_sequence(spark):
+    draw = random.Random(3)
+    text = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(6_000))
+    docs = spark.createDataFrame([(i, text, i % 2) for i in range(12)], "doc_id long, text string, toxic int")
+    model = fit_toxicity_model(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    data = np.frombuffer(text.encode(), np.uint8)
+    start = np.arange(0, len(data), 9)
+    assert not np.isnan(model._look_up(_sequences(data, start, start + 8)[0])).any()
+
+
 def test_main_text_of_an_unseen_layout(spark):
     html = ('<body><div class="site-nav"><a href=/>Home</a> <a href=/b>News</a></div><div id="story"><h1>A &amp; B</h1>'
             "<p>First  long paragraph, with words\nthat go on.<p>Second long paragraph, with other words.</div>"
