@@ -1,7 +1,8 @@
 """Recognising licences by their sentences.
 
-A text is cut into sentences, each is normalised and mapped to the identifier of a
-known licence sentence. Ordered rules then read the sequence of identifiers: the most
+A text is reduced to its words, and all known licence sentences are looked up in it
+wherever they stand, so marks and line ends inside them do not matter. Each gives an
+identifier. Ordered rules then read the sequence of identifiers: the most
 specific licence comes first and uses up its sentences, so the BSD text with three
 clauses is not also reported as the one with two.
 """
@@ -13,43 +14,51 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known licence sentences: identifier and what the normalised sentence must contain.
+# Known licence sentences: identifier and its words in lower case. Each begins at a word;
+# where several begin at the same one, the first in this list counts.
 SENTENCES = [
-    ("spdx_apache2", r"^spdx license identifier apache 2 0"),
-    ("spdx_mit", r"^spdx license identifier mit\b"),
-    ("spdx_bsd3", r"^spdx license identifier bsd 3 clause"),
-    ("spdx_bsd2", r"^spdx license identifier bsd 2 clause"),
-    ("spdx_gpl3", r"^spdx license identifier gpl 3 0"),
-    ("spdx_gpl2", r"^spdx license identifier gpl 2 0"),
-    ("spdx_mpl2", r"^spdx license identifier mpl 2 0"),
-    ("apache2_grant", r"licensed under the apache license,? version 2 0"),
+    ("spdx_apache2", r"spdx license identifier apache 2 0"),
+    ("spdx_mit", r"spdx license identifier mit\b"),
+    ("spdx_bsd3", r"spdx license identifier bsd 3 clause"),
+    ("spdx_bsd2", r"spdx license identifier bsd 2 clause"),
+    ("spdx_agpl3", r"spdx license identifier agpl 3 0"),
+    ("spdx_lgpl3", r"spdx license identifier lgpl 3 0"),
+    ("spdx_lgpl21", r"spdx license identifier lgpl 2 1"),
+    ("spdx_gpl3_later", r"spdx license identifier gpl 3 0 or later"),
+    ("spdx_gpl2_later", r"spdx license identifier gpl 2 0 or later"),
+    ("spdx_gpl3", r"spdx license identifier gpl 3 0"),
+    ("spdx_gpl2", r"spdx license identifier gpl 2 0"),
+    ("spdx_mpl2", r"spdx license identifier mpl 2 0"),
+    ("apache2_grant", r"\w*licensed under the apache license,? version 2 0"),
     ("apache2_comply", r"you may not use this file except in compliance with the license"),
     ("apache2_as_is", r"distributed under the license is distributed on an as is basis"),
-    ("mit_name", r"(licensed|released|distributed|available) under the (terms of the )?mit license"),
+    ("mit_name", r"(\w*licensed|released|distributed|available) under the (terms of the )?mit license"),
     ("mit_grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit_notice", r"the above copyright notice and this permission notice shall be included"),
     ("bsd_grant", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd_source", r"redistributions of source code must retain the above copyright notice"),
     ("bsd_binary", r"redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd_endorse", r"neither the name of .* may be used to endorse or promote products"),
+    ("bsd_endorse", r"neither the name of .{1,500}? may be used to endorse or promote products"),
     ("isc_grant", r"permission to use copy modify and or distribute this software for any purpose with or without fee"),
-    ("agpl3_name", r"licensed under the gnu affero general public license( as published by the free software foundation)?( either)?( v| version)? ?3"),
-    ("lgpl3_name", r"licensed under the gnu lesser general public license( v| version)? ?3"),
-    ("lgpl21_name", r"licensed under the gnu lesser general public license( v| version)? ?2 1"),
-    ("gpl3_name", r"licensed under the gnu general public license( v| version)? ?3"),
-    ("gpl2_name", r"licensed under the gnu general public license( v| version)? ?2"),
-    ("gpl_free", r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("agpl3_name", r"(\w*licensed under|under the terms of) the gnu affero general public license( as published by the free software foundation)?( either)?( v| version)? ?3"),
+    ("lgpl3_name", r"(\w*licensed under|under the terms of) the gnu lesser general public license( as published by the free software foundation)?( either)?( v| version)? ?3"),
+    ("lgpl21_name", r"(\w*licensed under|under the terms of) the gnu lesser general public license( as published by the free software foundation)?( either)?( v| version)? ?2 1"),
+    ("gpl3_name", r"\w*licensed under the gnu general public license( v| version)? ?3"),
+    ("gpl2_name", r"\w*licensed under the gnu general public license( v| version)? ?2"),
+    ("gpl_free", r"(this program is )?free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("gpl_v3_later", r"either version 3 of the license"),
     ("gpl_v2_later", r"either version 2 of the license"),
+    ("gpl_v3_only", r"as published by the free software foundation version 3"),
+    ("gpl_v2_only", r"as published by the free software foundation version 2"),
     ("mpl2_terms", r"subject to the terms of the mozilla public license v(ersion)? ?2 0"),
-    ("cc_by_nc_sa4", r"licensed under (a )?(cc|creative commons) (by nc sa|attribution noncommercial sharealike) 4 0"),
-    ("cc_by_nc_nd4", r"licensed under (a )?(cc|creative commons) (by nc nd|attribution noncommercial noderivatives) 4 0"),
-    ("cc_by_nc4", r"licensed under (a )?(cc|creative commons) (by nc|attribution noncommercial) 4 0"),
-    ("cc_by_sa4", r"licensed under (a )?(cc|creative commons) (by sa|attribution sharealike) 4 0"),
-    ("cc_by4", r"licensed under (a )?(cc|creative commons) (by|attribution) 4 0"),
-    ("cc0", r"(cc0 1 0|dedicated to the public domain)"),
+    ("cc_by_nc_sa4", r"\w*licensed under (a )?(cc|creative commons) (by nc sa|attribution noncommercial sharealike) 4 0"),
+    ("cc_by_nc_nd4", r"\w*licensed under (a )?(cc|creative commons) (by nc nd|attribution noncommercial noderivatives) 4 0"),
+    ("cc_by_nc4", r"\w*licensed under (a )?(cc|creative commons) (by nc|attribution noncommercial) 4 0"),
+    ("cc_by_sa4", r"\w*licensed under (a )?(cc|creative commons) (by sa|attribution sharealike) 4 0"),
+    ("cc_by4", r"\w*licensed under (a )?(cc|creative commons) (by|attribution) 4 0"),
+    ("cc0", r"(cc0 1 0|dedicated to the public domain|waived all copyright and related or neighbou?ring rights)"),
     ("unlicense", r"this is free and unencumbered software released into the public domain"),
-    ("all_rights", r"\ball rights reserved\b"),
+    ("all_rights", r"all rights reserved\b"),
 ]
 
 # Ordered rules: licence and the sentence identifiers that show it, each followed by a blank.
@@ -59,13 +68,13 @@ RULES = [
     ("BSD-2-Clause", r"(spdx_bsd2 )|(bsd_grant )(bsd_source )(bsd_binary )"),
     ("MIT", r"(spdx_mit )|(mit_name )?(mit_grant )(mit_notice )?|(mit_name )"),
     ("ISC", r"(isc_grant )"),
-    ("AGPL-3.0", r"(agpl3_name )"),
-    ("LGPL-3.0", r"(lgpl3_name )"),
-    ("LGPL-2.1", r"(lgpl21_name )"),
-    ("GPL-3.0-or-later", r"(gpl_free )(gpl_v3_later )"),
-    ("GPL-2.0-or-later", r"(gpl_free )(gpl_v2_later )"),
-    ("GPL-3.0", r"(spdx_gpl3 )|(gpl3_name )"),
-    ("GPL-2.0", r"(spdx_gpl2 )|(gpl2_name )"),
+    ("AGPL-3.0", r"(spdx_agpl3 )|(agpl3_name )"),
+    ("LGPL-3.0", r"(spdx_lgpl3 )|(lgpl3_name )"),
+    ("LGPL-2.1", r"(spdx_lgpl21 )|(lgpl21_name )"),
+    ("GPL-3.0-or-later", r"(spdx_gpl3_later )|(gpl_free )(gpl_v3_later )"),
+    ("GPL-2.0-or-later", r"(spdx_gpl2_later )|(gpl_free )(gpl_v2_later )"),
+    ("GPL-3.0", r"(spdx_gpl3 )|(gpl3_name )|(gpl_free )(gpl_v3_only )"),
+    ("GPL-2.0", r"(spdx_gpl2 )|(gpl2_name )|(gpl_free )(gpl_v2_only )"),
     ("GPL", r"(gpl_free )"),
     ("MPL-2.0", r"(spdx_mpl2 )|(mpl2_terms )"),
     ("CC-BY-NC-SA-4.0", r"(cc_by_nc_sa4 )"),
@@ -78,17 +87,13 @@ RULES = [
     ("All-rights-reserved", r"(all_rights )"),
 ]
 
-# Every known sentence has one of these words; other texts and sentences need no closer look.
-_HINT = r"(?i)licen[sc]e|permi|redistribut|copyright|endorse|public\s+domain|rights\s+reserved"
-# A sentence ends at a mark before a blank, or at a line end unless the next line goes on in lower case.
-_SENTENCE_END = r"(?<=[.;:!?])\s+|\s*\n(?![\s#*/;-]*[a-z(])[\s#*/;-]*"
+# Every known sentence has one of these words; other texts need no closer look.
+_HINT = r"(?i)licen[sc]e|permi|redistribut|copyright|endorse|free\W+software|free\W+and\W+unencumbered|public\W+domain|rights\W+reserved|cc0"
+_ANY_SENTENCE = r"\b(?:" + "|".join(pattern for _, pattern in SENTENCES) + ")"
 
 
 def _identifier(sentence: Column) -> Column:
-    plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-    # The name is bound once, so the many tests below do not normalise the sentence again.
-    return F.element_at(F.transform(F.array(plain), lambda s: F.coalesce(
-        *[F.when(s.rlike(pattern), name) for name, pattern in SENTENCES])), 1)
+    return F.coalesce(*[F.when(sentence.rlike(f"^(?:{pattern})$"), name) for name, pattern in SENTENCES])
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -98,8 +103,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     identifiers of the known sentences in the order of the text. Both are empty
     for texts without any, and for null texts.
     """
-    sentences = F.filter(F.split("text", _SENTENCE_END), lambda s: s.rlike(_HINT))
-    known = F.when(F.col("text").rlike(_HINT), F.filter(F.transform(sentences, _identifier), lambda s: s.isNotNull()))
+    words = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")
+    sentences = F.regexp_extract_all(words, F.lit(_ANY_SENTENCE), F.lit(0))
+    known = F.when(F.col("text").rlike(_HINT), F.transform(sentences, _identifier))
     empty = F.array().cast("array<string>")
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(pattern).alias("pattern")) for name, pattern in RULES])
     start = F.struct(F.concat(F.array_join("sentences", " "), F.lit(" ")).alias("left"), empty.alias("found"))

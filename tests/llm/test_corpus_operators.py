@@ -11,6 +11,7 @@ import pytest
 from rupeeline.llm.components import connected_components
 from rupeeline.llm.decontamination import benchmark_passages, drop_contaminated
 from rupeeline.llm.host_reputation import judge_pages
+from rupeeline.llm.licenses import RULES as RULES_OF_LICENSES
 from rupeeline.llm.licenses import find_licenses
 from rupeeline.llm.near_copies import keep_first_copies, near_copies
 from rupeeline.llm.page_text import decode, extract_main_text, fit_page_model
@@ -159,6 +160,43 @@ def test_licenses_and_urls(spark):
     assert (got[3].host, got[4].path, got[5].rule) == ("", "", None) and got[5].verdict in ("allow", "block")
 
 
+def test_every_license_is_found_by_its_standard_notice(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n"
+           "# the Free Software Foundation{} version {}")
+    later = " of the License, or\n# (at your option) any later version."
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+           "1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form must reproduce the above copyright notice.")
+    work = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = [
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+        ("BSD-3-Clause", bsd + " 3. Neither the name of the copyright holder nor the names of its\n contributors may be used to endorse or promote products."),
+        ("BSD-2-Clause", bsd),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, subject to the following conditions: "
+                "The above copyright notice and this permission notice shall be included in all copies."),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+        ("AGPL-3.0", gnu.format("program", ":", "Affero ", ", either", 3) + later),
+        ("LGPL-3.0", gnu.format("library", ":", "Lesser ", ", either", 3) + later),
+        ("LGPL-2.1", gnu.format("library", ";", "Lesser ", "; either", 2.1) + later),
+        ("GPL-3.0-or-later", gnu.format("program", ":", "", ", either", 3) + later),
+        ("GPL-2.0-or-later", gnu.format("program", ";", "", "; either", 2) + later),
+        ("GPL-3.0", gnu.format("program", ":", "", ",", 3) + "."),
+        ("GPL-2.0", gnu.format("program", ";", "", ";", 2) + "."),
+        ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License."),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0."),
+        ("CC-BY-NC-SA-4.0", work.format("-NonCommercial-ShareAlike")), ("CC-BY-NC-ND-4.0", work.format("-NonCommercial-NoDerivatives")),
+        ("CC-BY-NC-4.0", work.format("-NonCommercial")), ("CC-BY-SA-4.0", work.format("-ShareAlike")), ("CC-BY-4.0", work.format("")),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+        ("All-rights-reserved", "Copyright 2020 A. Writer. All rights reserved."),
+    ]
+    assert [name for name, _ in notices] == [name for name, _ in RULES_OF_LICENSES]
+    tags = ["Apache-2.0", "MIT", "BSD-3-Clause", "BSD-2-Clause", "GPL-3.0", "GPL-2.0", "MPL-2.0", "GPL-3.0-or-later", "LGPL-2.1", "AGPL-3.0"]
+    notices += [(name, f"// SPDX-License-Identifier: {name}\nint main()") for name in tags]
+    rows = [(i, f"Some text. {notice}\nMore text.") for i, (_, notice) in enumerate(notices)]
+    got = {r.doc_id: r.licenses for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(notices)}
+
+
 def test_join_of_hot_and_other_keys(spark):
     left = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(30)], "id long, k string")
     right = left.groupBy("k").count().selectExpr("k", "count n", "upper(k) big")
