@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rupeeline.llm.sharing import settled, shuffle_width
+from rupeeline.llm.sharing import join_narrow, settled, shuffle_width
 from rupeeline.llm.textbytes import RollingHash, expand_ranges, text_blocks
 
 ANCHOR = 20
@@ -52,8 +52,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"length must be over {ANCHOR} bytes")
     rest = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
     text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"),
-                        text.alias("text"), F.struct(*rest).alias("rest") if rest else F.lit(0).alias("rest"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.struct(*rest).alias("rest") if rest else F.lit(0).alias("rest"))
+    # Only rows that share their id need a key of their text; the others' zeros take no room in the shuffles.
+    shared = settled(rows.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("shared")))
+    keyed = join_narrow(rows, shared, "doc_id", "left").select(
+        "doc_id", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0).cast("long")).alias("text_key"), "text", "rest")
     parts = shuffle_width(docs)
     found = settled(
         keyed.select("doc_id", "text_key", "text").where("doc_id is not null")
@@ -93,7 +96,7 @@ def _anchored_units(batches: Iterator[pa.RecordBatch], length: int, parts: int)
         doc = np.searchsorted(ends, start, "right") - 1
         ids, keys = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
         start = start - ends[doc]
-        anchor >>= np.uint64(8)  # with the content's 32 bits still far from chance matches
+        anchor >>= np.uint64(8)  # a chance match only makes two units be compared; the content's 64 bits decide
         part = (anchor % np.uint64(parts)).astype(np.int64)
         # Of units that repeat within the block, the earliest document's go with their anchor; the
         # others are settled already and travel under a mark (count below 0), dealt out by document.
@@ -109,9 +112,9 @@ def _anchored_units(batches: Iterator[pa.RecordBatch], length: int, parts: int)
         for p in np.flatnonzero(np.diff(bounds)):
             pick = order[bounds[p]:bounds[p + 1]]
             docs, at = np.unique(doc[pick], return_inverse=True)
-            yield _row(part=int(p), ids=ids[docs], keys=keys[docs], anchor=anchor[pick], content=content[pick] >> np.uint64(32),
+            yield _row(part=int(p), ids=ids[docs], keys=keys[docs], anchor=anchor[pick], content=content[pick],
                        doc=at, start=start[pick], count=count[pick],
-                       kinds={"content": np.uint32, "doc": np.int32, "start": np.int32, "count": np.int32})
+                       kinds={"doc": np.int32, "start": np.int32, "count": np.int32})
 
 
 def _row(part: int, kinds: dict, **arrays: np.ndarray) -> pa.RecordBatch:
@@ -170,7 +173,7 @@ def _documents(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _settle_units(table: pa.Table, length: int) -> pa.Table:
     """Spans of units whose content an earlier document has, and requests for the text of those still open."""
     ids, keys, doc = _documents(table)
-    anchor, content = _unpack(table, "anchor", np.uint64), _unpack(table, "content", np.uint32)
+    anchor, content = (_unpack(table, c, np.uint64) for c in ("anchor", "content"))
     start, count = (_unpack(table, c, np.int32).astype(np.int64) for c in ("start", "count"))
     late = count < 0
     count = np.abs(count)

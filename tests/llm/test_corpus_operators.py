@@ -16,7 +16,7 @@ from rupeeline.llm.licenses import find_licenses
 from rupeeline.llm.near_copies import keep_first_copies, near_copies
 from rupeeline.llm.page_text import decode, extract_main_text, fit_page_model
 from rupeeline.llm.quality import fit_quality_model, keep_good, score_quality
-from rupeeline.llm.repeated_text import remove_repeats
+from rupeeline.llm.repeated_text import _units, remove_repeats
 from rupeeline.llm.sharing import join_hot
 from rupeeline.llm.source_mix import mix_sources
 from rupeeline.llm.toxicity import _sequences, fit_toxicity_model, score_toxicity
@@ -63,6 +63,32 @@ def test_repeats_match_brute_force(spark, docs):
     assert sum(v[1] > 0 for v in expected.values()) > 10
 
 
+def test_units_that_agree_in_half_their_hash_are_kept(spark):
+    """Of very many texts that go on differently after one passage, two whose edges have half of the hash in common."""
+    n, passage = 400_000, _sentence(random.Random(1), 20)[:60].encode()
+    texts = np.empty((n, 70), np.uint8)
+    texts[:, :60] = np.frombuffer(passage, np.uint8)
+    texts[:, 60:] = np.random.default_rng(1).integers(65, 91, (n, 10))
+    start, count, anchor, content = _units(texts.ravel(), np.arange(n + 1) * 70, 50)
+    edge = np.flatnonzero(start % 70 + count + 49 > 60)
+    half = np.stack([anchor[edge], content[edge] >> np.uint64(32)], 1)
+    order = np.lexsort(half.T)
+    same = (half[order][1:] == half[order][:-1]).all(1) & (content[edge][order][1:] != content[edge][order][:-1])
+    at = int(np.flatnonzero(same)[0])
+    pair = [texts[start[edge[order[i]]] // 70].tobytes() for i in (at, at + 1)]
+    same_bytes = next(i for i in range(60, 71) if i == 70 or pair[0][i] != pair[1][i])
+    rows = remove_repeats(spark.createDataFrame([(i, t.decode()) for i, t in enumerate(pair)], "doc_id long, text string").repartition(2, "doc_id")).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {0: 0, 1: same_bytes}
+
+
+def test_rows_that_share_an_id_keep_their_own_spans(spark):
+    draw = random.Random(4)
+    first, second, new = (_sentence(draw, 30) for _ in range(3))
+    rows = [(1, first), (2, second), (5, new), (5, first), (5, "x" + second)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.kept_text) for r in got) == sorted([(1, first), (2, second), (5, new), (5, ""), (5, "x")])
+
+
 def test_near_copies_match_brute_force(spark, docs):
     df = spark.createDataFrame(docs, DOCS)
     rows = {r.doc_id: r for r in near_copies(df).collect()}
