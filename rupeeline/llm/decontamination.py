@@ -145,8 +145,7 @@ class _ItemIndex:
             width = min(size - SHINGLE + 1, len(own))  # a shorter document is one window
             start = np.arange(len(own) - width + 1)
             start = start[(shared[start + width] - shared[start]) >= self.similarity * (total[start + width] - total[start]) - 1e-9]
-            start = start[(known[start] | known[start + width - 1])] if width else start[:0]
-            if not len(start):
+            if not width or not len(start):
                 continue
             prints = _simhash(own, weight, start, start + width)
             where, items = self.tables[size]

@@ -125,9 +125,10 @@ def test_benchmark_passages_are_found_and_clean_text_is_left(spark, docs):
     draw = random.Random(8)
     items = [(i, _sentence(draw, 30).capitalize()) for i in range(5)] + [(9, None), (10, "Too short")]
     leaks = [(2000, "Before it. " + items[2][1].upper() + "! And after", "a"), (2001, " ".join(items[3][1].split()[:29] + ["changed"]), "a"),
-             (2002, " ".join(items[4][1].split()[:15]), "a"), (2003, "too short", "a")]
+             (2002, " ".join(items[4][1].split()[:15]), "a"), (2003, "too short", "a"),
+             (2004, " ".join(["new", *items[0][1].split()[1:29], "changed"]), "a")]
     df, bench = spark.createDataFrame(docs + leaks, DOCS), spark.createDataFrame(items, "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in benchmark_passages(df, bench).collect()} == {(2000, 2), (2001, 3)}
+    assert {(r.doc_id, r.item_id) for r in benchmark_passages(df, bench).collect()} == {(2000, 2), (2001, 3), (2004, 0)}
     assert drop_contaminated(df, bench).count() == len(docs) + 2
 
 
