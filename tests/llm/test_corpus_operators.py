@@ -132,6 +132,18 @@ def test_benchmark_passages_are_found_and_clean_text_is_left(spark, docs):
     assert drop_contaminated(df, bench).count() == len(docs) + 2
 
 
+def test_items_that_stand_in_the_benchmark_several_times(spark, monkeypatch):
+    draw = random.Random(9)
+    text, template = _sentence(draw, 30), _sentence(draw, 15)
+    items = [(i, text if i % 2 else text.upper() + "!") for i in range(10)] + [(i, f"{template} {_sentence(draw, 15)}") for i in range(10, 20)]
+    docs = [(1, " ".join(text.split()[:29] + ["changed"])), (2, " ".join(items[12][1].split()[:29] + ["changed"])), (3, f"{template} {_sentence(draw, 15)}")]
+    df, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    whole = {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in benchmark_passages(df, bench).collect()}
+    assert {x[:2] for x in whole} == {(1, i) for i in range(10)} | {(2, 12)}
+    monkeypatch.setattr("rupeeline.llm.decontamination.ITEMS_AT_ONCE", 7)
+    assert {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in benchmark_passages(df, bench).collect()} == whole
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     draw = random.Random(2)
     rows = []
