@@ -12,6 +12,7 @@ from rupeeline.llm.near_copies import near_copies
 from rupeeline.llm.page_text import extract_main_text, fit_page_model
 from rupeeline.llm.quality import fit_quality_model, score_quality
 from rupeeline.llm.repeated_text import remove_repeats
+from rupeeline.llm.secrets import KINDS, find_secrets
 from rupeeline.llm.source_mix import mix_sources
 from rupeeline.llm.toxicity import fit_toxicity_model, score_toxicity
 from rupeeline.llm.vector_links import link_vectors
@@ -84,6 +85,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return extract_main_text(pages, fit_page_model(pages))
 
 
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: how many the plain patterns find, and where all of them stand."""
+    found = find_secrets(_table(spark, root, "documents"))
+    plain = F.filter("secrets", lambda x: x.kind.isin(KINDS[:3]))
+    written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+    return found.select("doc_id", *[F.size(F.filter("secrets", lambda x, kind=kind: x.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]],
+                        F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
 def _fold(column: str, folds: int):
     """A fixed share of the ids, spread evenly: the remainder of a checksum of the id's text."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % folds, F.lit(-1))
