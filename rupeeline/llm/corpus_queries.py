@@ -90,7 +90,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     found = find_secrets(_table(spark, root, "documents"))
     plain = F.filter("secrets", lambda x: x.kind.isin(KINDS[:3]))
     written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
-    return found.select("doc_id", *[F.size(F.filter("secrets", lambda x, kind=kind: x.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]],
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS[:3]),
                         F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
 
 
