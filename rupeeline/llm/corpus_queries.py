@@ -11,6 +11,7 @@ from rupeeline.llm.licenses import find_licenses
 from rupeeline.llm.near_copies import near_copies
 from rupeeline.llm.page_text import extract_main_text, fit_page_model
 from rupeeline.llm.quality import fit_quality_model, score_quality
+from rupeeline.llm.ranked_search import rank_documents
 from rupeeline.llm.repeated_text import remove_repeats
 from rupeeline.llm.secrets import KINDS, find_secrets
 from rupeeline.llm.source_mix import mix_sources
@@ -85,6 +86,12 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return extract_main_text(pages, fit_page_model(pages))
 
 
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return (rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), top=20)
+            .select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
+
+
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document: how many the plain patterns find, and where all of them stand."""
     found = find_secrets(_table(spark, root, "documents"))
