@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rupeeline.jobs.transactions import fct_transactions
+from rupeeline.jobs.transactions import transaction_facts
 from rupeeline.jobs.quality import run_data_tests
 from rupeeline.ml import boosting as gb
 from rupeeline.operators.quality import enforce_error_tests
@@ -75,7 +75,7 @@ def fraud_training_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def _split_features(spark: SparkSession, root: str) -> DataFrame:
     """Transaction features with their temporal split, labelled rows only."""
-    fct = fct_transactions(spark, root)
+    fct = transaction_facts(spark, root)
     split = assign_split(fct, "transaction_date", date_cut_exact(fct, "transaction_date"))
     return split.filter(F.col("is_fraud").isNotNull() & F.col("split").isNotNull())
 
@@ -166,7 +166,7 @@ def scoring_window(fct: DataFrame, days: int = SCORING_WINDOW_DAYS) -> DataFrame
 
 
 def build_fraud_predictions(spark: SparkSession, root: str, model: PipelineModel | None = None) -> DataFrame:
-    fct = fct_transactions(spark, root)
+    fct = transaction_facts(spark, root)
     model = model or saved_fraud_model(spark, root)[0]
     window = fraud.model_inputs(scoring_window(fct)).withColumn("is_fraud", F.col("label").cast("boolean"))
     scored = gb.positive_probability(model, window, "fraud_probability")
@@ -190,7 +190,7 @@ def fraud_feature_attribution(spark: SparkSession, root: str) -> DataFrame:
     returned as the ranking of features by mean absolute attribution."""
     from rupeeline.ml.attribution import attribution_ranking, feature_attributions
     model, folder = saved_fraud_model(spark, root)
-    window = fraud.model_inputs(scoring_window(fct_transactions(spark, root)))
+    window = fraud.model_inputs(scoring_window(transaction_facts(spark, root)))
     per_row = write_table(feature_attributions(model, folder, window,
                                                ["transaction_id"], FRAUD_SPEC), "fraud_feature_attributions", root)
     return attribution_ranking(per_row)

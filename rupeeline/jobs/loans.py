@@ -17,10 +17,12 @@ from rupeeline.plans import loans
 from rupeeline.plans.staging import STAGERS
 from rupeeline.session import ensure_utc, table_path
 from rupeeline.sources.clustering import cluster_table
-from rupeeline.sources.tables import read_landing, read_table, write_table
+from rupeeline.sources.tables import published, read_landing, read_table, write_table
 
 # Instants of the two customer snapshot runs.
 SNAPSHOT_RUNS = ("2024-01-01T00:00:00Z", "2025-01-01T00:00:00Z")
+# Landing tables that the loan dimension is built from.
+LOAN_SOURCES = ("cdc_loan_status", "disbursements", "loan_applications", "underwriting_decisions")
 AS_OF_INSTANT = "2024-06-30T23:59:59Z"
 
 
@@ -52,6 +54,11 @@ def dim_loan_account(spark: SparkSession, root: str) -> DataFrame:
     return write_table(build_dim_loan_account(spark, root), "dim_loan_account", root)
 
 
+def loan_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The published loan dimension, built first if the landing tables have changed since."""
+    return published(spark, root, "dim_loan_account", LOAN_SOURCES, dim_loan_account)
+
+
 def loan_status_jumps(spark: SparkSession, root: str) -> DataFrame:
     return loans.loan_status_jumps(staged(spark, root, "cdc_loan_status"))
 
@@ -61,23 +68,23 @@ def loan_status_as_of(spark: SparkSession, root: str, ts: str = AS_OF_INSTANT) -
 
 
 def dim_credit_card(spark: SparkSession, root: str) -> DataFrame:
-    dim = loans.dim_credit_card(staged(spark, root, "credit_card_detail"), build_dim_loan_account(spark, root))
+    dim = loans.dim_credit_card(staged(spark, root, "credit_card_detail"), loan_accounts(spark, root))
     return write_table(dim, "dim_credit_card", root)
 
 
 def dim_loan_home(spark: SparkSession, root: str) -> DataFrame:
-    dim = loans.dim_loan_home(staged(spark, root, "loan_home_detail"), build_dim_loan_account(spark, root))
+    dim = loans.dim_loan_home(staged(spark, root, "loan_home_detail"), loan_accounts(spark, root))
     return write_table(dim, "dim_loan_home", root)
 
 
 def publish_dim_loan_personal(spark: SparkSession, root: str, detail: DataFrame) -> DataFrame:
     """Publish the personal-loan dimension from a staged personal-loan detail table."""
-    return write_table(loans.dim_loan_personal(detail, build_dim_loan_account(spark, root)), "dim_loan_personal", root)
+    return write_table(loans.dim_loan_personal(detail, loan_accounts(spark, root)), "dim_loan_personal", root)
 
 
 def publish_dim_loan_auto(spark: SparkSession, root: str, detail: DataFrame) -> DataFrame:
     """Publish the auto-loan dimension from a staged auto-loan detail table."""
-    return write_table(loans.dim_loan_auto(detail, build_dim_loan_account(spark, root)), "dim_loan_auto", root)
+    return write_table(loans.dim_loan_auto(detail, loan_accounts(spark, root)), "dim_loan_auto", root)
 
 
 def dim_loan_personal(spark: SparkSession, root: str) -> DataFrame:
@@ -89,17 +96,17 @@ def dim_loan_auto(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_repayment_events(spark: SparkSession, root: str) -> DataFrame:
-    fct = loans.fct_repayment_events(staged(spark, root, "repayment_events"), build_dim_loan_account(spark, root))
+    fct = loans.fct_repayment_events(staged(spark, root, "repayment_events"), loan_accounts(spark, root))
     return write_table(fct, "fct_repayment_events", root)
 
 
 def fct_nach_bounces(spark: SparkSession, root: str) -> DataFrame:
-    fct = loans.fct_nach_bounces(staged(spark, root, "nach_bounces"), build_dim_loan_account(spark, root))
+    fct = loans.fct_nach_bounces(staged(spark, root, "nach_bounces"), loan_accounts(spark, root))
     return write_table(fct, "fct_nach_bounces", root)
 
 
 def kpi_portfolio_default_rate(spark: SparkSession, root: str) -> DataFrame:
-    kpi = loans.kpi_portfolio_default_rate(build_dim_loan_account(spark, root))
+    kpi = loans.kpi_portfolio_default_rate(loan_accounts(spark, root))
     return write_table(kpi, "kpi_portfolio_default_rate", root).orderBy("loan_type")
 
 
@@ -130,7 +137,7 @@ def customer_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_npa_by_persona(spark: SparkSession, root: str) -> DataFrame:
-    kpi = loans.kpi_npa_by_persona(build_dim_loan_account(spark, root), customer_history(spark, root))
+    kpi = loans.kpi_npa_by_persona(loan_accounts(spark, root), customer_history(spark, root))
     return write_table(kpi, "kpi_npa_by_persona", root).orderBy(F.col("npa_rate").desc_nulls_last(),
                                                           F.col("persona").asc_nulls_last())
 

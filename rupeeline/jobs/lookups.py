@@ -44,8 +44,8 @@ def get_loan_risk_score(spark: SparkSession, root: str) -> DataFrame:
 
 def get_loan_risk_factors(spark: SparkSession, root: str) -> DataFrame:
     """Call the risk-factor lookup for every disbursed loan."""
-    from rupeeline.jobs.loans import customer_history, dim_loan_account
-    factors = lk.loan_risk_factors(dim_loan_account(spark, root), customer_history(spark, root))
+    from rupeeline.jobs.loans import customer_history, loan_accounts
+    factors = lk.loan_risk_factors(loan_accounts(spark, root), customer_history(spark, root))
     lk.register(spark, {"loan_risk_factors": factors,
                         "landing_disbursements": read_landing(spark, root, "disbursements")},
                 [lk.GET_LOAN_RISK_FACTORS])

@@ -94,10 +94,10 @@ def kpi_dq_violation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Run the twenty declared tests; publishes the transaction features they check."""
-    from rupeeline.jobs.transactions import fct_transactions
+    from rupeeline.jobs.transactions import transaction_facts
     tables = _staged(spark, root, ["customers", "loan_applications", "disbursements", "transactions",
                                    "loan_home_detail", "cdc_customer_updates"])
-    tables["transaction_features"] = fct_transactions(spark, root)
+    tables["transaction_features"] = transaction_facts(spark, root)
     return dq.run_data_tests(tables, instant(as_of), calendar_date(as_of))
 
 

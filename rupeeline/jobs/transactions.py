@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rupeeline.plans import transactions as tx
 from rupeeline.plans.staging import stg_transactions
 from rupeeline.session import ensure_utc
-from rupeeline.sources.tables import read_landing, write_table
+from rupeeline.sources.tables import published, read_landing, write_table
 
 
 def build_transaction_features(spark: SparkSession, root: str) -> DataFrame:
@@ -18,3 +18,8 @@ def build_transaction_features(spark: SparkSession, root: str) -> DataFrame:
 def fct_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Publish the transaction fact table with recomputed fraud signals."""
     return write_table(build_transaction_features(spark, root), "fct_transactions", root)
+
+
+def transaction_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The published transaction fact table, built first if transactions have arrived since."""
+    return published(spark, root, "fct_transactions", ["transactions"], fct_transactions)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rupeeline.session import table_path
+from rupeeline.session import ensure_utc, table_path
 
 # The twelve landing tables delivered by the lender's source systems.
 LANDING_TABLES = (
@@ -51,15 +51,19 @@ def new_version(base: str) -> str:
 
 
 def release_version(spark: SparkSession, version: str) -> None:
-    """Make a completely written version folder the current one of its table or model."""
+    """Make a completely written version folder the current one of its table or model.
+
+    Its marker has a folder of its own, so that jobs which publish at the same time don't share one.
+    """
     base, name = version.rsplit("/", 1)
-    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("append").text(f"{base}/versions")
+    spark.createDataFrame([(name,)], "value string").coalesce(1).write.text(f"{base}/versions/{name}")
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:
     """The folder of the newest released version, or None if nothing was released yet."""
     try:
-        newest = spark.read.text(f"{base.rstrip('/')}/versions").agg(F.max("value")).first()[0]
+        released = spark.read.option("recursiveFileLookup", "true").text(f"{base.rstrip('/')}/versions")
+        newest = released.agg(F.max("value")).first()[0]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -92,6 +96,22 @@ def read_table(spark: SparkSession, name: str, root: str, path: str | None = Non
     return spark.read.parquet(version) if version else None
 
 
+def up_to_date(spark: SparkSession, version: str, root: str, sources: Iterable[str]) -> bool:
+    """Whether a version was begun after the newest file of each landing table in ``sources`` arrived."""
+    arrived = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([landing_path(root, name) for name in sources])
+               .agg(F.date_format(F.max("modificationTime"), "yyyyMMdd'T'HHmmssSSSSSS")).first()[0])
+    return arrived is None or version.rsplit("/", 1)[-1].split("-")[0] > arrived
+
+
+def published(spark: SparkSession, root: str, name: str, sources: Iterable[str], publish: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """The published table ``name``; it is built and published first if there is none newer than the landing tables it comes from."""
+    ensure_utc(spark)
+    version = current_version(spark, table_path(spark, root, name))
+    if version and up_to_date(spark, version, root, sources):
+        return spark.read.parquet(version)
+    return publish(spark, root)
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each table, one row per table, as one distributed union."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from rupeeline.operators.windows import BUCKET, CORE, COUNT, SUM, with_history
 from rupeeline.plans import quality
 from rupeeline.plans.transactions import transaction_features
-from rupeeline.sources.tables import read_table, write_table
+from rupeeline.sources.tables import published, read_table, write_table
 from rupeeline.streaming.ingest import rescue_drift
 
 
@@ -78,3 +79,23 @@ def test_rescue_keeps_what_a_cast_would_lose(spark):
     got = rescue_drift(df, wanted).collect()
     assert (got[0].a, got[0].b, got[0]._rescued_data) == (None, None, '{"a":"1.5","b":"[1]"}')
     assert (got[1].a, got[1]._rescued_data) == (2, None)
+
+
+def test_many_writers_publish_one_table_at_once(spark):
+    with ThreadPoolExecutor(8) as pool:
+        written = list(pool.map(lambda i: write_table(spark.range(i), "busy", "/made/up/root").count(), range(1, 41)))
+    assert written == list(range(1, 41))
+    assert read_table(spark, "busy", "/made/up/root").count() in written
+
+
+def test_a_published_table_is_rebuilt_only_after_new_files(spark, tmp_path):
+    root, built = str(tmp_path), []
+
+    def publish(session, folder):
+        built.append(1)
+        return write_table(session.read.parquet(f"{folder}/rows.parquet"), "copied", folder)
+
+    spark.range(3).write.parquet(f"{root}/rows.parquet")
+    counts = [published(spark, root, "copied", ["rows"], publish).count() for _ in range(2)]
+    spark.range(2).write.mode("append").parquet(f"{root}/rows.parquet")
+    assert counts + [published(spark, root, "copied", ["rows"], publish).count()] == [3, 3, 5] and len(built) == 2
