@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rupeeline.functions.columns import (
     MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, is_night_transaction,
 )
 from rupeeline.operators.windows import BUCKET, CORE, COUNT, SUM, trailing_count, trailing_total, with_history
+from rupeeline.session import checkpoint_dir
+from rupeeline.sources.monthly import MONTH, MonthlyTable, replace_months
 
 FCT_TRANSACTION_COLUMNS = (
     "transaction_id", "customer_id", "account_id", "loan_account_id", "transaction_type", "transaction_mode",
@@ -85,3 +87,51 @@ def transaction_features(txns: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS
         is_night_transaction("transaction_timestamp").alias("is_night_transaction"),
         F.round((seconds - prev_seconds) / F.lit(60.0), 2).alias("time_since_last_txn_mins"),
         "is_fraud", "fraud_type", "fraud_scenario_id", "distance_from_home_km")
+
+
+def month_of(time: Column) -> Column:
+    """Year and month as one number, such as 202412."""
+    return (F.year(time) * 100 + F.month(time)).cast("int")
+
+
+def device_times(rows: DataFrame) -> DataFrame:
+    """First and last time of each customer's devices in each month: all that later signals need of old months."""
+    return rows.groupBy(MONTH, "customer_id", "device_id").agg(
+        F.min("transaction_timestamp").alias("first_time"), F.max("transaction_timestamp").alias("last_time"))
+
+
+def add_transactions(table: MonthlyTable, update: str, arrived: DataFrame) -> MonthlyTable:
+    """Add newly arrived transactions to a stored fact table, as if it had been built from all rows at once.
+
+    A signal depends on a customer's earlier rows only. So nothing changes but the new rows and those stored
+    rows of their customers that are as late as the earliest new one or later. They are computed again from
+    the 90 days before and, for what is older, from the devices' first and last times. Months without such a
+    row stay as they are. An update that the table contains already, or one without rows, changes nothing.
+    """
+    arrived = arrived.select(*_SOURCE_COLUMNS)
+    if update in table.updates or arrived.isEmpty():
+        return table
+    spark, time = arrived.sparkSession, F.col("transaction_timestamp")
+    if not table.months():
+        return replace_months(table, update, transaction_features(arrived).withColumn(MONTH, month_of(time)), device_times)
+
+    checkpoint_dir(spark)
+    touched = (arrived.groupBy(F.col("customer_id").alias("_customer")).agg(F.min(time).alias("_from"))
+               .withColumn("_since", month_of(F.col("_from") - F.expr(f"INTERVAL {NEW_CATEGORY_DAYS} DAYS"))).checkpoint())
+    of_customer = F.col("customer_id").eqNullSafe(F.col("_customer"))
+    since = touched.agg(F.min("_since")).first()[0]
+    stored = arrived.limit(0)
+    if recent := table.read(spark, [m for m in table.months() if m >= since]):
+        stored = recent.select(*_SOURCE_COLUMNS).join(touched, of_customer).where(month_of(time) >= F.col("_since")).select(*_SOURCE_COLUMNS)
+    devices = table.read(spark, part="summary").join(touched, of_customer)
+    older = (devices.where(month_of(F.col("last_time")) < F.col("_since"))
+             .select("customer_id", "device_id", F.explode(F.array("first_time", "last_time")).alias("transaction_timestamp")))
+    facts = (transaction_features(arrived.unionByName(stored).unionByName(older, allowMissingColumns=True))
+             .join(touched, of_customer).where(time >= F.col("_from")).select(*FCT_TRANSACTION_COLUMNS))
+
+    months = (devices.where(F.col("last_time") >= F.col("_from")).select(month_of(F.col("last_time")).alias(MONTH))
+              .union(arrived.select(month_of(time))).distinct())
+    if same := table.read(spark, [r[0] for r in months.collect()]):
+        unchanged = same.join(touched, of_customer, "left").where(F.col("_from").isNull() | (time < F.col("_from")))
+        facts = facts.unionByName(unchanged.select(*FCT_TRANSACTION_COLUMNS))
+    return replace_months(table, update, facts.withColumn(MONTH, month_of(time)), device_times)

@@ -10,6 +10,7 @@ from tests.oracle import assert_same_rows, duck
 
 CASES = [
     ("fct_transactions", sql.FCT_TRANSACTIONS_SQL),
+    ("fct_transactions_incremental", sql.FCT_TRANSACTIONS_SQL),
 ]
 
 
