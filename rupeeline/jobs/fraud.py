@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rupeeline.jobs.transactions import transaction_facts
 from rupeeline.jobs.quality import run_data_tests
 from rupeeline.ml import boosting as gb
+from rupeeline.ml.attribution import attribution_ranking, feature_attributions, long_attributions, shapley_values
 from rupeeline.operators.quality import enforce_error_tests
 from rupeeline.operators.ranking import date_cut_exact, assign_split, evaluate_scores
 from rupeeline.plans import fraud
 from rupeeline.plans.staging import stg_transactions
 from rupeeline.session import ensure_utc, table_path
-from rupeeline.sources.tables import current_version, read_landing, read_table, write_table
+from rupeeline.sources.tables import current_version, read_landing, write_table
 
 FRAUD_SPEC = gb.FeatureSpec(fraud.FRAUD_NUMERIC, fraud.FRAUD_BOOLEAN, fraud.FRAUD_CATEGORICAL)
 
@@ -119,17 +120,25 @@ def train_fraud_model(spark: SparkSession, root: str, trials: int = 0) -> DataFr
     Raises when an error-severity data test fails; saved models then stay as they are.
     """
     enforce_error_tests(run_data_tests(spark, root))
+    return fit_fraud_model(spark, root, trials)[0]
+
+
+def fit_fraud_model(spark: SparkSession, root: str, trials: int = 0, release: bool = True) -> tuple[DataFrame, str]:
+    """Fit, save and evaluate the model: its test scores and its folder."""
     rows = _training_rows(spark, root)
     params = gb.TreeParams()
     if trials > 0:
         params = gb.best_trial(tune_fraud_model(spark, root, trials), "val_average_precision")
     model = gb.fit(rows.filter(F.col("split") == "train"), FRAUD_SPEC, params)
-    gb.save_model(model, model_path(spark, root, "fraud_model"))
-    scored = gb.positive_probability(model, rows.filter(F.col("split") == "test"), "fraud_probability")
-    out = write_table(scored.select("transaction_id", F.col("label").cast("boolean").alias("is_fraud"),
-                                    "fraud_probability"), "fraud_test_scores", root)
+    test = gb.positive_probability(model, rows.filter(F.col("split") == "test"), "fraud_probability")
+    version = gb.save_model(model, model_path(spark, root, "fraud_model"), test, release)
+    out = fraud_test_scores(gb.tested_rows(spark, version))
     write_table(evaluate_scores(out, "fraud_probability", "is_fraud"), "fraud_model_metrics", root)
-    return out
+    return out, version
+
+
+def fraud_test_scores(tested: DataFrame) -> DataFrame:
+    return tested.select("transaction_id", F.col("label").cast("boolean").alias("is_fraud"), "fraud_probability")
 
 
 def saved_fraud_model(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
@@ -143,8 +152,7 @@ def saved_fraud_model(spark: SparkSession, root: str) -> tuple[PipelineModel, st
 
 def fraud_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Holdout metrics of the fraud model and precision / recall at the 0.5 threshold."""
-    saved_fraud_model(spark, root)
-    scored = read_table(spark, "fraud_test_scores", root)
+    scored = fraud_test_scores(gb.tested_rows(spark, saved_fraud_model(spark, root)[1]))
     metrics = evaluate_scores(scored, "fraud_probability", "is_fraud")
     flagged = scored.agg(
         F.count_if(F.col("fraud_probability") >= FLAG_THRESHOLD).alias("flagged"),
@@ -188,9 +196,24 @@ def top_risk_transaction(spark: SparkSession, root: str) -> DataFrame:
 def fraud_feature_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Per-transaction attributions of the fraud model's margin over the scoring window (published),
     returned as the ranking of features by mean absolute attribution."""
-    from rupeeline.ml.attribution import attribution_ranking, feature_attributions
     model, folder = saved_fraud_model(spark, root)
     window = fraud.model_inputs(scoring_window(transaction_facts(spark, root)))
     per_row = write_table(feature_attributions(model, folder, window,
                                                ["transaction_id"], FRAUD_SPEC), "fraud_feature_attributions", root)
     return attribution_ranking(per_row)
+
+
+def fraud_feature_attribution_shap(spark: SparkSession, root: str) -> DataFrame:
+    """Shapley values of the twelve features for every test transaction of the saved fraud model.
+
+    Publishes the features ranked by mean absolute Shapley value, beside their rank in the path decomposition.
+    """
+    model, folder = saved_fraud_model(spark, root)
+    tested = gb.tested_rows(spark, folder)
+    values = write_table(shapley_values(model, folder, tested, FRAUD_SPEC, ["transaction_id", "fraud_probability"]), "fraud_shapley_values", root)
+    rank = lambda rows, name: attribution_ranking(rows).select(
+        "feature", F.col("mean_abs_attribution").alias(f"mean_abs_{name}"),
+        F.row_number().over(Window.orderBy(F.desc("mean_abs_attribution"), "feature")).alias(f"{name}_rank"))
+    by_path = feature_attributions(model, folder, tested, ["transaction_id"], FRAUD_SPEC)
+    write_table(rank(long_attributions(values, FRAUD_SPEC), "shapley").join(rank(by_path, "path"), "feature"), "fraud_feature_ranking", root)
+    return values

@@ -16,6 +16,7 @@ back onto the raw feature.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -34,7 +35,7 @@ def tree_tables(model: PipelineModel, model_path: str) -> dict:
     gbt = model.stages[-1]
     index = len(model.stages) - 1
     nodes = session.read.parquet(f"{model_path.rstrip('/')}/stages/{index}_{gbt.uid}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.leftChild", "nodeData.rightChild",
         F.col("nodeData.split.featureIndex").alias("feature"),
         F.col("nodeData.split.leftCategoriesOrThreshold").alias("cut"),
         F.col("nodeData.split.numCategories").alias("categories")).toPandas()
@@ -43,7 +44,7 @@ def tree_tables(model: PipelineModel, model_path: str) -> dict:
         g = group.sort_values("id")
         size = int(g["id"].max()) + 1
         arrays = {k: np.full(size, -1, dtype=np.int64) for k in ("left", "right", "feature")}
-        value = np.zeros(size)
+        value, reached = np.zeros(size), np.zeros(size)
         threshold = np.zeros(size)
         # Categorical splits send the listed categories left; codes stay below
         # maxBins (64), so the set fits in a 64-bit mask.
@@ -53,7 +54,7 @@ def tree_tables(model: PipelineModel, model_path: str) -> dict:
         arrays["left"][ids] = g["leftChild"].to_numpy()
         arrays["right"][ids] = g["rightChild"].to_numpy()
         arrays["feature"][ids] = g["feature"].fillna(-1).to_numpy()
-        value[ids] = g["prediction"].to_numpy()
+        value[ids], reached[ids] = g["prediction"].to_numpy(), g["rawCount"].to_numpy()
         for node_id, cut, cats in zip(ids, g["cut"], g["categories"]):
             if cut is None or len(cut) == 0:
                 continue
@@ -66,17 +67,22 @@ def tree_tables(model: PipelineModel, model_path: str) -> dict:
             else:
                 threshold[node_id] = float(cut[0])
         trees.append((int(tree_id), arrays["left"], arrays["right"], arrays["feature"], value, threshold,
-                      categorical, left_mask))
+                      categorical, left_mask, reached))
     trees.sort(key=lambda t: t[0])
     return {"trees": trees, "weights": list(gbt.treeWeights), "n_features": gbt.numFeatures}
 
 
+def _goes_left(v: np.ndarray, threshold: np.ndarray, categorical: np.ndarray, left_mask: np.ndarray) -> np.ndarray:
+    codes = np.clip(v, 0, 63).astype(np.uint64)
+    return np.where(categorical, ((left_mask >> codes) & np.uint64(1)).astype(bool), v <= threshold)
+
+
 def _attribute(x: np.ndarray, tables: dict) -> tuple[np.ndarray, np.ndarray]:
     n = x.shape[0]
     contrib = np.zeros((n, tables["n_features"]))
     base = 0.0
     rows = np.arange(n)
-    for (_, left, right, feature, value, threshold, categorical, left_mask), w in zip(tables["trees"],
+    for (_, left, right, feature, value, threshold, categorical, left_mask, _), w in zip(tables["trees"],
                                                                                         tables["weights"]):
         root = 0
         base += w * value[root]
@@ -88,27 +94,28 @@ def _attribute(x: np.ndarray, tables: dict) -> tuple[np.ndarray, np.ndarray]:
             r = rows[internal]
             nd = node[internal]
             f = feature[nd]
-            v = x[r, f]
-            codes = np.clip(v, 0, 63).astype(np.uint64)
-            in_left = ((left_mask[nd] >> codes) & np.uint64(1)).astype(bool)
-            go_left = np.where(categorical[nd], in_left, v <= threshold[nd])
+            go_left = _goes_left(x[r, f], threshold[nd], categorical[nd], left_mask[nd])
             child = np.where(go_left, left[nd], right[nd])
             np.add.at(contrib, (r, f), w * (value[child] - value[nd]))
             node[internal] = child
     return contrib, np.full(n, base)
 
 
-def feature_attributions(model: PipelineModel, model_path: str, df: DataFrame, key: Sequence[str],
-                         spec: FeatureSpec) -> DataFrame:
-    """Long table: ``key``, ``feature``, ``attribution``, plus each row's ``base_value`` and ``margin``."""
-    tables = tree_tables(model, model_path)
-    assembled = spec.assembled()
+def raw_features(spec: FeatureSpec) -> tuple[list[str], np.ndarray]:
+    """Names of the raw features, and which of them each model input is derived from."""
     raw_of = []
-    for name in assembled:
+    for name in spec.assembled():
         raw = name.split("__")[0]
         raw_of.append(raw[:-5] if raw.endswith("_code") and raw[:-5] in spec.categorical else raw)
     raw_names = list(dict.fromkeys(raw_of))
-    group = np.array([raw_names.index(r) for r in raw_of])
+    return raw_names, np.array([raw_names.index(r) for r in raw_of])
+
+
+def feature_attributions(model: PipelineModel, model_path: str, df: DataFrame, key: Sequence[str],
+                         spec: FeatureSpec) -> DataFrame:
+    """Long table: ``key``, ``feature``, ``attribution``, plus each row's ``base_value`` and ``margin``."""
+    tables = tree_tables(model, model_path)
+    raw_names, group = raw_features(spec)
     bc = df.sparkSession.sparkContext.broadcast((tables, group, raw_names))
     prepared = PipelineModel(stages=model.stages[:-1]).transform(df)
     vectors = prepared.select(*key, vector_to_array("features").alias("_x"))
@@ -140,3 +147,97 @@ def attribution_ranking(attributions: DataFrame) -> DataFrame:
     return (attributions.groupBy("feature")
             .agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"), F.count(F.lit(1)).alias("rows"))
             .orderBy(F.col("mean_abs_attribution").desc(), "feature"))
+
+
+def _leaves(tree: tuple) -> list[tuple[float, list[tuple[int, bool]]]]:
+    """(value, path) of each leaf; the path lists the nodes that split above it and whether it lies on their left."""
+    _, left, right, _, value, *_ = tree
+    found, stack = [], [(0, [])]
+    while stack:
+        node, path = stack.pop()
+        if left[node] < 0:
+            found.append((value[node], path))
+        else:
+            stack += [(left[node], [*path, (node, True)]), (right[node], [*path, (node, False)])]
+    return found
+
+
+def _shares(follows: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Shapley values of the players of one leaf worth 1, for each row of ``follows``.
+
+    A player who is known counts 1 or 0, as the row follows the leaf's path in all their splits or not;
+    one who isn't counts ``chance``. The coalitions of the other players are summed up by size:
+    each player in turn multiplies the sums by their two possible counts.
+    """
+    n, players = follows.shape
+    size = np.arange(players)
+    order = np.array([math.factorial(k) * math.factorial(players - 1 - k) for k in size]) / math.factorial(players)
+    out = np.empty((n, players))
+    for one in range(players):
+        sums = np.zeros((n, players))
+        sums[:, 0] = 1
+        for other in range(players):
+            if other != one:
+                joined = sums * follows[:, [other]]
+                sums *= chance[other]
+                sums[:, 1:] += joined[:, :-1]
+        out[:, one] = sums @ order * (follows[:, one] - chance[one])
+    return out
+
+
+def shapley_of_trees(x: np.ndarray, tables: dict, player: np.ndarray) -> tuple[np.ndarray, float]:
+    """(values, base) of the rows ``x``: a column for each player, and the value when nothing is known.
+
+    ``player`` tells whom each model input belongs to. A set of players is worth the expected margin when
+    only their inputs are known; other splits average both branches by the training rows that reached them.
+    """
+    values, base = np.zeros((len(x), player.max() + 1)), 0.0
+    for tree, weight in zip(tables["trees"], tables["weights"]):
+        _, left, right, feature, _, threshold, categorical, left_mask, reached = tree
+        splits = np.flatnonzero(left >= 0)
+        goes_left = np.zeros((len(left), len(x)), bool)
+        goes_left[splits] = _goes_left(x[:, feature[splits]], threshold[splits], categorical[splits], left_mask[splits]).T
+        for value, path in _leaves(tree):
+            chance, follows = {}, {}
+            for node, on_left in path:
+                who = int(player[feature[node]])
+                child = left[node] if on_left else right[node]
+                chance[who] = chance.get(who, 1.0) * reached[child] / reached[node]
+                follows[who] = follows.get(who, True) & (goes_left[node] == on_left)
+            base += weight * value * math.prod(chance.values())
+            if path:
+                # Rows that follow the path in the same players' splits have equal values.
+                kinds, kind = np.unique(sum(f.astype(np.int64) << i for i, f in enumerate(follows.values())), return_inverse=True)
+                known = (kinds[:, None] >> np.arange(len(follows)) & 1).astype(float)
+                values[:, list(follows)] += weight * value * _shares(known, np.array(list(chance.values())))[kind]
+    return values, base
+
+
+def shapley_values(model: PipelineModel, model_path: str, df: DataFrame, spec: FeatureSpec, keep: Sequence[str]) -> DataFrame:
+    """``keep`` of every row, with the model's ``margin``, ``base_value`` and ``shap_<feature>`` for each raw feature.
+
+    The base value and the features' values add up to the margin.
+    """
+    names, player = raw_features(spec)
+    sent = df.sparkSession.sparkContext.broadcast((tree_tables(model, model_path), player))
+    vectors = PipelineModel(stages=model.stages[:-1]).transform(df).select(*keep, vector_to_array("features").alias("_x"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tables, players = sent.value
+        for rows in batches:
+            if len(rows):
+                x = np.vstack(rows["_x"].to_numpy())
+                values, base = shapley_of_trees(x, tables, players)
+                contributions, roots = _attribute(x, tables)
+                out = rows[list(keep)].copy()
+                out["margin"], out["base_value"] = roots + contributions.sum(axis=1), base
+                yield pd.concat([out, pd.DataFrame(values, columns=[f"shap_{n}" for n in names], index=out.index)], axis=1)
+
+    fields = [f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keep]
+    return vectors.mapInPandas(run, ", ".join([*fields, "margin double", "base_value double", *[f"shap_{n} double" for n in names]]))
+
+
+def long_attributions(values: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Shapley values with one row per feature, as ``attribution_ranking`` takes them."""
+    return (values.unpivot([], [f"shap_{n}" for n in raw_features(spec)[0]], "feature", "attribution")
+            .withColumn("feature", F.expr("substring(feature, 6)")))

@@ -97,20 +97,16 @@ def with_class_weight(df: DataFrame, label: str = "label", weight: str = "weight
             .drop("_p", "_n"))
 
 
-TRAINING_PARTITION_BYTES = 128 * 1024 * 1024
+# Session setting: partitions of the training rows. The same rows and setting give the same model, however they are stored.
+TRAINING_PARTITIONS = "spark.rupeeline.training.partitions"
 
 
 def sized_for_training(df: DataFrame) -> DataFrame:
-    """Repartition training rows to about 128 MB of input per partition.
+    """Training rows in as many partitions as the session sets for it, 8 by default.
 
-    Boosting runs several jobs per tree, so on small data the task count, not
-    the data, sets the cost; on large data this keeps partitions memory-sized.
+    Boosting runs several jobs per tree, so on small data the number of tasks sets the cost.
     """
-    from rupeeline.sources.clustering import input_bytes
-    size = input_bytes(df)
-    if not size:
-        return df
-    return df.repartition(max(1, math.ceil(size / TRAINING_PARTITION_BYTES)))
+    return df.repartition(int(df.sparkSession.conf.get(TRAINING_PARTITIONS, "8")))
 
 
 def fit(train: DataFrame, spec: FeatureSpec, params: TreeParams, label: str = "label",
@@ -120,15 +116,26 @@ def fit(train: DataFrame, spec: FeatureSpec, params: TreeParams, label: str = "l
     return build_pipeline(spec, params, label=label, validation=validation, max_bins=bins_for(train, spec)).fit(weighted)
 
 
-def save_model(model: PipelineModel, base: str) -> str:
-    """Save a model as a new version below ``base`` and return its folder; earlier versions stay readable."""
-    spark = SparkSession.active()
+def save_model(model: PipelineModel, base: str, tested: DataFrame | None = None, release: bool = True) -> str:
+    """Save a model as a new version below ``base`` and return its folder; earlier versions stay readable.
+
+    ``tested`` holds its test rows with their scores; they are kept with the model, so that
+    reports never mix two models. Without ``release`` it isn't the current version yet.
+    """
     version = new_version(base)
     model.write().save(version)
-    release_version(spark, version)
+    if tested is not None:
+        tested.write.parquet(f"{version}/tested")
+    if release:
+        release_version(SparkSession.active(), version)
     return version
 
 
+def tested_rows(spark: SparkSession, version: str) -> DataFrame:
+    """The test rows that were saved with a model, with their scores."""
+    return spark.read.parquet(f"{version}/tested")
+
+
 def fit_best_length(train: DataFrame, val: DataFrame, spec: FeatureSpec, params: TreeParams, label: str = "label") -> PipelineModel:
     """Trees fitted on ``train`` and refitted on both parts with the number of trees that is best on ``val``.
 
