@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rupeeline.functions.columns import instant
+from rupeeline.operators.history import as_of, changed_since, versions_of
 from rupeeline.plans import customers as cust
 from rupeeline.plans import loans
 from rupeeline.plans.staging import STAGERS
@@ -23,6 +24,9 @@ from rupeeline.sources.tables import published, read_landing, read_table, write_
 SNAPSHOT_RUNS = ("2024-01-01T00:00:00Z", "2025-01-01T00:00:00Z")
 # Landing tables that the loan dimension is built from.
 LOAN_SOURCES = ("cdc_loan_status", "disbursements", "loan_applications", "underwriting_decisions")
+# Instants of the runs behind the history of customer versions, and the one that it is read at by default.
+QUARTERLY_RUNS = ("2024-01-01T00:00:00Z", "2024-04-01T00:00:00Z", "2024-07-01T00:00:00Z", "2024-10-01T00:00:00Z", "2025-01-01T00:00:00Z")
+CUSTOMERS_AT = "2024-06-15T00:00:00Z"
 AS_OF_INSTANT = "2024-06-30T23:59:59Z"
 
 
@@ -136,6 +140,36 @@ def customer_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return customer_history(spark, root)
 
 
+def customer_versions(spark: SparkSession, root: str, runs: Sequence[str] = QUARTERLY_RUNS) -> DataFrame:
+    """Every version of every customer, from snapshot runs that each append what they find changed.
+
+    A run sees the customers updated before its instant. A run that is stored is not repeated,
+    so a later session adds one by naming it after the earlier ones.
+    """
+    ensure_utc(spark)
+    customers, base, log = staged(spark, root, "customers"), table_path(spark, root, "customer_versions"), None
+    for run in runs:
+        folder = f"{base}/run_{run.replace('-', '').replace(':', '')}"
+        opened = read_table(spark, "customer_versions", root, path=folder)
+        if opened is None:
+            seen = cust.snapshot_rows(customers, instant(run))
+            opened = write_table(changed_since(log, seen, "customer_id", cust.SNAPSHOT_CHECK_COLUMNS, instant(run)), "customer_versions", root, path=folder)
+        log = opened if log is None else log.unionByName(opened)
+    return versions_of(log, "customer_id")
+
+
+def customer_as_of(spark: SparkSession, root: str, ts: str = CUSTOMERS_AT, runs: Sequence[str] = QUARTERLY_RUNS) -> DataFrame:
+    """Attributes of each customer in force at ``ts``, and how many versions the customer has by now."""
+    return as_of(customer_versions(spark, root, runs), instant(ts)).select(
+        "customer_id", *cust.SNAPSHOT_CHECK_COLUMNS, "valid_from", "valid_to", "versions")
+
+
+def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the customer dimension: every version that the change log records."""
+    ensure_utc(spark)
+    return write_table(cust.dim_customer(staged(spark, root, "cdc_customer_updates"), staged(spark, root, "customers")), "dim_customer", root)
+
+
 def kpi_npa_by_persona(spark: SparkSession, root: str) -> DataFrame:
     kpi = loans.kpi_npa_by_persona(loan_accounts(spark, root), customer_history(spark, root))
     return write_table(kpi, "kpi_npa_by_persona", root).orderBy(F.col("npa_rate").desc_nulls_last(),

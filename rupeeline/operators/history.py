@@ -107,6 +107,27 @@ def scd2_snapshot(history: DataFrame | None, snapshot: DataFrame, key: str,
     return closed.unionByName(merged)
 
 
+def changed_since(log: DataFrame | None, snapshot: DataFrame, key: str, check_cols: Sequence[str], run_at: Column) -> DataFrame:
+    """The versions that one snapshot opens at ``run_at``: rows of new keys, and of those that differ in a checked column.
+
+    ``log`` holds the versions opened so far, each with ``valid_from``. As a version ends where the next one
+    of its key begins, nothing stored has to be changed: a run only appends its own versions.
+    """
+    opened = snapshot.withColumn("valid_from", run_at)
+    if log is None:
+        return opened
+    latest = latest_per_key(log.select(key, "valid_from", *check_cols), key, "valid_from")
+    joined = opened.alias("n").join(latest.alias("o"), F.col(f"n.{key}") == F.col(f"o.{key}"), "left")
+    return joined.where(F.col(f"o.{key}").isNull() | _changed("o", "n", check_cols)).select("n.*")
+
+
+def versions_of(log: DataFrame, key: str) -> DataFrame:
+    """All versions of a log with their end, NULL for the one in force, and each key's number of versions."""
+    by_time = Window.partitionBy(key).orderBy("valid_from")
+    return (log.withColumn("valid_to", F.lead("valid_from").over(by_time))
+            .withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(key))))
+
+
 def flag_state_jumps(cdc: DataFrame, transitions: Mapping[str, Sequence[str]],
                      before: str = "before_loan_status", after: str = "after_loan_status") -> Column:
     """True when a change breaks the allowed transition table.

@@ -15,7 +15,7 @@ from rupeeline.sources.tables import LANDING_TABLES
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in (*LANDING_TABLES, "credit_profiles"):
+    for name in (*LANDING_TABLES, "credit_profiles", "repayment_schedules"):
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
