@@ -15,7 +15,10 @@ kept in ``_rescued_data`` as a JSON object keyed by column name.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,9 +55,11 @@ def infer_landing_schema(spark: SparkSession, src: str, glob: str, checkpoint: s
     reader = spark.read.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    schema = reader.parquet(src).schema
-    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite") \
-        .text(_schema_file(checkpoint))
+    return store_schema(spark, checkpoint, reader.parquet(src).schema)
+
+
+def store_schema(spark: SparkSession, checkpoint: str, schema: StructType) -> StructType:
+    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(_schema_file(checkpoint))
     return schema
 
 
@@ -107,33 +112,69 @@ def ingest_files(spark: SparkSession, src: str, target: str, checkpoint: str, gl
     """Append every new landing file matching ``glob`` under ``src`` to the bronze table ``target``."""
     schema = infer_landing_schema(spark, src, glob, checkpoint, recursive)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(paths: list[str], batch_id: int) -> None:
+        append_files(spark, paths, schema, target, batch_id)
+
+    _for_new_files(spark, src, checkpoint, write_batch, glob, recursive, max_files)
+
+
+def append_files(spark: SparkSession, paths: list[str], schema: StructType, target: str, batch_id: int) -> None:
+    """Write the rows of a batch's files to its folder of the bronze table; a batch that runs again replaces its own."""
+    # Files of one schema are read in one scan.
+    alike: dict[str, list[str]] = {}
+    for path in paths:
+        alike.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    parts = [rescue_drift(spark.read.parquet(*group), schema) for group in alike.values()]
+    reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_{batch_id:09d}")
+
+
+def _for_new_files(spark: SparkSession, src: str, checkpoint: str, handle: Callable[[list[str], int], None], glob: str,
+                   recursive: bool, max_files: int) -> None:
+    """Call ``handle`` with the paths and number of each batch of files that are new since the last run."""
+    def run(batch: DataFrame, batch_id: int) -> None:
         # One path per file of this micro-batch: bounded by max_files.
         paths = sorted(r.path for r in batch.select("path").collect())
-        if not paths:
-            return
-        # Files of one schema are read in one scan.
-        alike: dict[str, list[str]] = {}
-        for path in paths:
-            alike.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
-        parts = [rescue_drift(spark.read.parquet(*group), schema) for group in alike.values()]
-        data = parts[0]
-        for part in parts[1:]:
-            data = data.unionByName(part)
-        data.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_{batch_id:09d}")
+        if paths:
+            handle(paths, batch_id)
 
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
               .option("maxFilesPerTrigger", max_files))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     query = (reader.load(src).select("path").writeStream
-             .foreachBatch(write_batch)
+             .foreachBatch(run)
              .option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
+def ingest_by_path(spark: SparkSession, src: str, routes: Mapping[str, str], targets: Mapping[str, str], checkpoint: str,
+                   max_files: int = MAX_FILES_PER_BATCH) -> dict[str, DataFrame]:
+    """Append the new files anywhere below ``src`` to the bronze tables whose routes they match, in one stream.
+
+    A route is a regular expression for the whole path below ``src``. Files without a route are left alone;
+    one with several is an error, as its rows would land twice. Returns the tables that have rows.
+    """
+    patterns = {name: re.compile(f".*/{pattern}") for name, pattern in routes.items()}
+
+    def write_batch(paths: list[str], batch_id: int) -> None:
+        found: dict[str, list[str]] = {}
+        for path in paths:
+            names = [name for name, pattern in patterns.items() if pattern.fullmatch(unquote(path))]
+            if len(names) > 1:
+                raise ValueError(f"{path} fits the routes of {', '.join(names)}")
+            for name in names:
+                found.setdefault(name, []).append(path)
+        for name, files in found.items():
+            place = f"{checkpoint.rstrip('/')}/{name}"
+            schema = stored_schema(spark, place) or store_schema(spark, place, spark.read.parquet(*files).schema)
+            append_files(spark, files, schema, targets[name], batch_id)
+
+    _for_new_files(spark, src, checkpoint, write_batch, "*.parquet", True, max_files)
+    return {name: read_bronze(spark, targets[name]) for name in routes if stored_schema(spark, f"{checkpoint.rstrip('/')}/{name}")}
+
+
 def read_bronze(spark: SparkSession, target: str) -> DataFrame:
     """Scan a bronze table written by :func:`ingest_files` (all batch folders)."""
     return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(target)
