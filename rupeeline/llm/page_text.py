@@ -90,8 +90,10 @@ def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
 
 def fit_page_model(pages: DataFrame, seed: int = 0) -> BoostedTrees:
     """Learns from ``SAMPLE_PAGES`` labelled layouts, filled with words from the ``WORD_PAGES`` pages with the lowest hash."""
-    chosen = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id", "html").limit(WORD_PAGES)
-    words = sorted({w for (html,) in chosen.select(F.substring("html", 1, 20_000)).collect() for w in re.sub(r"<[^>]*>|&\w+;|[<>&]", " ", html).split()})
+    known = pages.where("html is not null")
+    ids = [r[0] for r in known.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(WORD_PAGES).collect()]
+    begins = known.where(F.col("page_id").isin(ids)).select(F.xxhash64("page_id"), "page_id", F.substring("html", 1, 20_000).alias("html"))
+    words = sorted({w for *_, html in begins.orderBy(*begins.columns).limit(WORD_PAGES).collect() for w in re.sub(r"<[^>]*>|&\w+;|[<>&]", " ", html).split()})
     words, draw = words or ["word", "text", "page"], random.Random(seed)
     rows, labels = [], []
     for _ in range(SAMPLE_PAGES):
