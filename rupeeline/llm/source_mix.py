@@ -5,7 +5,8 @@ Sources share the corpus's words by weight, none getting more than
 by a seeded hash of its documents, so a source that holds a third of the corpus is
 spread over many tasks. The mix is handed out in blocks of equal word count by the
 Sainte-Laguë method: each block goes to the shard with the highest quotient of its
-target over (2 x blocks so far + 1). Within a shard, blocks follow a seeded order
+target over (2 x blocks so far + 1). Shards with a small target are handed single
+words instead, so that each source comes near its target. Within a shard, blocks follow a seeded order
 of documents and begin anew when all are used.
 """
 
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from rupeeline.llm.sharing import join_narrow, settled, shuffle_width
 
+# Shards with a target of fewer blocks than this are handed single words.
+FEW_BLOCKS = 100
+
 WORD = "[^\\x20\\x09-\\x0D]+"
 
 
@@ -37,9 +41,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
         "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), shards))
     totals = settled(parts.groupBy("key", "shard").agg(F.sum("size").alias("shard_size"), F.first("target").alias("target"),
                                                        F.first("source_size").alias("source_size")))
-    quotas = _blocks_by_quotient(totals.withColumn("votes", F.when(
-        F.col("source_size") > 0, F.col("target") * F.col("shard_size") / F.col("source_size")).otherwise(0.0)),
-        block_words, max_repeats)
+    totals = totals.withColumn("votes", F.when(
+        F.col("source_size") > 0, F.col("target") * F.col("shard_size") / F.col("source_size")).otherwise(0.0))
+    small = F.col("votes") < FEW_BLOCKS * block_words
+    quotas = (_blocks_by_quotient(totals.where(~small), block_words, max_repeats)
+              .union(_blocks_by_quotient(totals.where(small), 1, max_repeats)))
     order = Window.partitionBy("key", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     placed = parts.withColumn("end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     rounds = F.expr("CASE WHEN shard_size > 0 THEN words div shard_size ELSE 0L END")
@@ -54,16 +60,21 @@ def _key():
     return F.concat(F.when(F.col("source").isNull(), "1").otherwise("0"), F.coalesce("source", F.lit("")))
 
 
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with their ``rank`` from 0, without passing all through one task: each range is numbered on from those before."""
+    ranged = settled(rows.repartitionByRange(shuffle_width(rows), *order).withColumn("range", F.spark_partition_id()))
+    before = ranged.groupBy("range").count().withColumn(
+        "before", F.sum("count").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)))
+    rank = F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1 + F.coalesce("before", F.lit(0))
+    return ranged.join(F.broadcast(before.drop("count")), "range").withColumn("rank", rank).drop("range", "before")
+
+
 def _targets(sized: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
     """(key, source_size, target) of every source; what exceeds a source's limit is shared again by weight."""
     sums = sized.groupBy(_key().alias("key")).agg(F.sum("size").alias("source_size"))
-    # Ranks without a single task: number the rows of each key range, then add the sizes of those before.
-    ranged = settled(sums.repartitionByRange(shuffle_width(sized), "key").withColumn("range", F.spark_partition_id()))
-    before = ranged.groupBy("range").count().withColumn(
-        "before", F.sum("count").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)))
-    rank = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1 + F.coalesce("before", F.lit(0))
-    weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(rank, F.lit(len(weights))) + 1).cast("int"))
-    weighed = settled(ranged.join(F.broadcast(before), "range").select("key", "source_size", weight.alias("weight")))
+    ranked = _numbered(sums, "key")
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod("rank", F.lit(len(weights))) + 1).cast("int"))
+    weighed = settled(ranked.select("key", "source_size", weight.alias("weight")))
     limit, share, full = max_repeats * F.col("source_size"), 0.0, -1
     while True:
         above = F.lit(share) * F.col("weight") >= limit
@@ -81,7 +92,7 @@ def _blocks_by_quotient(shards: DataFrame, block_words: int, max_repeats: int) -
 
     Giving each block to the highest quotient equals rounding every shard's
     votes over one common divisor, so the divisor is narrowed down until the
-    blocks add up. Shards that tie for the last block all get one.
+    blocks add up. Of shards that tie for the last blocks, the first by key get them.
     """
     most = F.ceil(max_repeats * F.col("shard_size") / block_words)
 
@@ -97,5 +108,11 @@ def _blocks_by_quotient(shards: DataFrame, block_words: int, max_repeats: int) -
         low, high = tried[fit], tried[min(fit + 1, 16)]
         if given[fit] == seats or low == high:
             break
+    shards = shards.withColumns({"blocks": blocks(low), "sure": blocks(high)})
+    if given[fit] > seats:  # more shards tie at this divisor than there are blocks left
+        left = seats - given[min(fit + 1, 16)]
+        tied = _numbered(shards.where("blocks > sure").select("key", "shard"), "key", "shard")
+        shards = join_narrow(shards, tied, ["key", "shard"], "left").withColumn(
+            "blocks", F.col("sure") + F.when(F.col("rank") < left, F.col("blocks") - F.col("sure")).otherwise(0))
     return shards.select("key", "shard", "shard_size", F.least(
-        blocks(low) * block_words, max_repeats * F.col("shard_size")).cast("long").alias("words"))
+        F.col("blocks") * block_words, max_repeats * F.col("shard_size")).cast("long").alias("words"))

@@ -14,6 +14,7 @@ from rupeeline.llm.host_reputation import judge_pages
 from rupeeline.llm.licenses import RULES as RULES_OF_LICENSES
 from rupeeline.llm.licenses import find_licenses
 from rupeeline.llm.near_copies import keep_first_copies, near_copies
+from rupeeline.llm.page_tree import Page
 from rupeeline.llm.page_text import decode, extract_main_text, fit_page_model
 from rupeeline.llm.quality import fit_quality_model, keep_good, score_quality
 from rupeeline.llm.repeated_text import _units, remove_repeats
@@ -121,6 +122,18 @@ def test_mix_reaches_targets(spark, docs):
         assert abs(sum(r.taken for r in rows if r.source == source) - target) <= 4 * 8
 
 
+def test_small_sources_that_tie_come_near_their_targets(spark):
+    """Words of 300 equal sources, and of a few that differ, add up to the corpus."""
+    rows = [(i, "a b c d e f g", f"s{i:03d}") for i in range(300)]
+    for docs in (rows, rows + [(1000 + i, "w " * 5_000, "t" * (i + 1)) for i in range(3)] + [(2000, "one", "u")]):
+        got = mix_sources(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+        assert abs(sum(r.taken for r in got) - sum(r.size for r in got)) <= 16
+        taken = {}
+        for r in got:
+            taken[r.source] = taken.get(r.source, 0) + r.taken
+        assert all(abs(taken[r.source] - r.target) <= max(1, r.target / 100) and r.taken <= 3 * r.size for r in got)
+
+
 def test_benchmark_passages_are_found_and_clean_text_is_left(spark, docs):
     draw = random.Random(8)
     items = [(i, _sentence(draw, 30).capitalize()) for i in range(5)] + [(9, None), (10, "Too short")]
@@ -185,6 +198,14 @@ def test_main_text_of_an_unseen_layout(spark):
     assert decode([-1, 0, 1, 0], np.array([1.0, -3.0, 2.0, 1.0])) == [True, False, False, True]
 
 
+def test_quotes_inside_tags_are_not_text():
+    """An apostrophe in a plain attribute value, a bracket in a quoted one, and quotes that never close."""
+    for html, runs in [("<p data-t=it's>One</p><p>Two's", ["One", "Two's"]), ('<p title="a > b">One</p>', ["One"]),
+                       ("<p class='x' id=a\"b>One<br/>two</p>", ["One two"]), ("<p " + 'a="b" ' * 2_000 + "<p>One", None)]:
+        found = [text for _, text, _ in Page(html).runs]
+        assert found == runs if runs else found[-1] == "One"
+
+
 def test_licenses_and_urls(spark):
     bsd = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that:\n"
            " * Redistributions of source code must retain the above copyright notice.\n"
@@ -258,6 +279,20 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+@pytest.mark.parametrize("list_rows", [2_000, 4])
+def test_vectors_of_every_length_are_linked(spark, monkeypatch, list_rows):
+    """Each length has its own index; short lists make it choose more pivots."""
+    monkeypatch.setattr("rupeeline.llm.vector_links.LIST_ROWS", list_rows)
+    draw = np.random.default_rng(7)
+    rows = [draw.normal(size=n).tolist() for n in [12] * 60 + [5] * 20 + [3]]
+    rows += [rows[0], rows[61], [2 * x for x in rows[80]]] + [(np.array(r) + 0.01 * draw.normal(size=12)).tolist() for r in rows[1:9]]
+    got = {r.vec_id: r for r in link_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()}
+    for i, a in enumerate(rows):
+        links = sum(len(a) == len(b) and i != j and np.dot(a, b) >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b) for j, b in enumerate(rows))
+        assert got[i].n_links == links
+    assert [got[i].component_id for i in (81, 82, 83)] == [0, 61, 80]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert remove_repeats(none).count() == near_copies(none).count() == mix_sources(none).count() == find_licenses(none).count() == 0
