@@ -14,7 +14,7 @@ from rupeeline.operators.quality import enforce_error_tests
 from rupeeline.operators.ranking import date_cut_exact, assign_split, evaluate_scores
 from rupeeline.plans import fraud
 from rupeeline.plans.staging import stg_transactions
-from rupeeline.session import ensure_utc, table_path
+from rupeeline.session import checkpoint_dir, ensure_utc, table_path
 from rupeeline.sources.tables import current_version, read_landing, write_table
 
 FRAUD_SPEC = gb.FeatureSpec(fraud.FRAUD_NUMERIC, fraud.FRAUD_BOOLEAN, fraud.FRAUD_CATEGORICAL)
@@ -100,14 +100,22 @@ def _training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tune_fraud_model(spark: SparkSession, root: str, trials: int = DEFAULT_TRIALS) -> DataFrame:
-    """Random search scored by average precision on a later slice of the training period."""
+    """Compare random settings by average precision on a later slice of the training period."""
     train = _training_rows(spark, root).filter(F.col("split") == "train")
     inner = assign_split(train.drop("split"), "transaction_date", date_cut_exact(train, "transaction_date"), "part")
-    results = gb.random_search(inner.filter(F.col("part") == "train"), inner.filter(F.col("part") == "test"),
-                               FRAUD_SPEC, FRAUD_SEARCH_SPACE, trials, SEARCH_SEED, "average_precision")
-    return write_table(results.select("trial", "max_depth", "step_size", "max_iter", "subsampling_rate",
-                                      "feature_fraction", "min_instances", "min_info_gain",
-                                      "val_average_precision"), "fraud_tuning_trials", root).orderBy("trial")
+    rows = gb.sized_for_training(gb.with_class_weight(inner.filter(F.col("part") == "train"))).persist()
+    val, bins = inner.filter(F.col("part") == "test").persist(), gb.bins_for(train, FRAUD_SPEC)
+
+    def score(params: gb.TreeParams) -> float | None:
+        scored = gb.positive_probability(gb.build_pipeline(FRAUD_SPEC, params, max_bins=bins).fit(rows), val, "_score")
+        return evaluate_scores(scored, "_score", "label").first().average_precision
+
+    checkpoint_dir(spark)
+    results = gb.search_by_halving(spark, gb.draw_params(trials, SEARCH_SEED, FRAUD_SEARCH_SPACE), score,
+                                   table_path(spark, root, "_searches/fraud_model"), "val_average_precision")
+    rows.unpersist()
+    val.unpersist()
+    return write_table(results.drop("trees"), "fraud_tuning_trials", root).orderBy("trial")
 
 
 def model_path(spark: SparkSession, root: str, name: str) -> str:

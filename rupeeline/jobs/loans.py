@@ -17,7 +17,7 @@ from rupeeline.plans import customers as cust
 from rupeeline.plans import loans
 from rupeeline.plans.staging import STAGERS
 from rupeeline.session import ensure_utc, table_path
-from rupeeline.sources.clustering import cluster_table
+from rupeeline.sources.clustering import cluster_table, cluster_table_evenly, file_ranges
 from rupeeline.sources.tables import published, read_landing, read_table, write_table
 
 # Instants of the two customer snapshot runs.
@@ -190,3 +190,10 @@ def cluster_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite transactions ordered by (customer_id, transaction_date) in few large files."""
     return cluster_table(read_landing(spark, root, "transactions"), ["customer_id", "transaction_date"],
                          table_path(spark, root, "transactions_clustered"))
+
+
+def transactions_two_way_layout(spark: SparkSession, root: str, files: int = 64) -> DataFrame:
+    """Rewrite transactions so that a filter on customer or on date alone skips most files; report what each file holds."""
+    copy = cluster_table_evenly(read_landing(spark, root, "transactions"), ["customer_id", "transaction_date"],
+                                table_path(spark, root, "transactions_two_way"), files)
+    return file_ranges(copy, {"customer": "customer_id", "date": "transaction_date"})

@@ -9,8 +9,10 @@ executors; only parameters and one-row metric summaries reach the driver.
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -21,9 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rupeeline.operators.ranking import evaluate_scores
 from rupeeline.session import checkpoint_dir
-from rupeeline.sources.tables import new_version, release_version
+from rupeeline.sources.tables import current_version, new_version, release_version
 
 
 @dataclass(frozen=True)
@@ -175,26 +176,39 @@ def draw_params(trials: int, seed: int, space: dict) -> list[TreeParams]:
     return out
 
 
-def random_search(fit_rows: DataFrame, val_rows: DataFrame, spec: FeatureSpec, space: dict, trials: int,
-                  seed: int, metric: str, label: str = "label") -> DataFrame:
-    """One fitted model per drawn setting, scored on the validation rows.
+def search_by_halving(spark: SparkSession, settings: Sequence[TreeParams], score: Callable[[TreeParams], float | None], store: str, metric: str,
+                      first_trees: int = 2, keep: int = 5, rounds: int = 3, at_once: int = 4) -> DataFrame:
+    """Compare many settings by successive halving: all with few trees, then the best with more.
 
-    Each trial is a distributed fit; only its metric row returns to the driver.
-    Returns one row per trial with the settings and ``val_<metric>``.
+    Every round keeps one of ``keep`` settings and gives it ``keep`` times the trees, up to its own ``max_iter``.
+    ``score`` fits a model and measures it on validation rows; ``at_once`` of them run side by side. Scores
+    are stored below ``store`` as soon as a round is complete, and a search that is started again goes on from there.
+    Returns one row per setting: trial (its number), the settings, ``metric``, the best score of its rounds, and
+    ``trees``, the number it was last tried with. No setting that was dropped has a higher score than the winner.
     """
-    spark = fit_rows.sparkSession
-    rows = []
-    for i, p in enumerate(draw_params(trials, seed, space)):
-        model = fit(fit_rows, spec, p, label)
-        scored = positive_probability(model, val_rows, "_score")
-        m = evaluate_scores(scored, "_score", label).first()
-        value = getattr(m, metric) if m is not None else None
-        rows.append({"trial": i, **asdict(p), f"val_{metric}": float(value) if value is not None else None})
-    return spark.createDataFrame(rows)
+    scores: dict[int, float | None] = {}
+    trees: dict[int, int] = {}
+    left = list(range(len(settings)))
+    identity = hashlib.sha1(repr((settings, first_trees, keep)).encode()).hexdigest()[:12]
+    for number in range(rounds):
+        trees |= {i: min(settings[i].max_iter, first_trees * keep ** number) for i in left}
+        place = f"{store}/{identity}/round_{number}"
+        if current_version(spark, place) is None:
+            with ThreadPoolExecutor(at_once) as pool:
+                values = list(pool.map(lambda i: score(replace(settings[i], max_iter=trees[i])), left))
+            version = new_version(place)
+            spark.createDataFrame(list(zip(left, values)), "trial int, value double").coalesce(1).write.parquet(version)
+            release_version(spark, version)
+        for r in spark.read.parquet(current_version(spark, place)).collect():
+            scores[r.trial] = max((v for v in (r.value, scores.get(r.trial)) if v is not None), default=None)
+        best = sorted(left, key=lambda i: (scores[i] is None, -(scores[i] or 0), i))
+        left = sorted(best[:-(-len(left) // keep)])
+    rows = [(i, *asdict(p).values(), scores[i], trees[i]) for i, p in enumerate(settings)]
+    kinds = ", ".join(f"{name} {'double' if isinstance(value, float) else 'int'}" for name, value in asdict(TreeParams()).items())
+    return spark.createDataFrame(rows, f"trial int, {kinds}, {metric} double, trees int")
 
 
 def best_trial(results: DataFrame, metric_col: str) -> TreeParams:
     """Highest metric, ties to the lowest trial number."""
     r = results.orderBy(F.col(metric_col).desc_nulls_last(), "trial").first()
-    names = TreeParams.__dataclass_fields__.keys()
-    return TreeParams(**{k: r[k] for k in names if k in r.asDict()})
+    return TreeParams(**{k: r[k] for k in TreeParams.__dataclass_fields__ if k in r})

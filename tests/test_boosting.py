@@ -17,3 +17,20 @@ def test_best_length_and_training_categories(spark):
     assert list(model.stages[0].labelsArray[0]) == ["a", "b"]
     folder = gb.save_model(model, spark.conf.get("spark.sql.warehouse.dir") + "/made_up_model")
     assert folder != gb.save_model(model, spark.conf.get("spark.sql.warehouse.dir") + "/made_up_model")
+
+
+def test_search_by_halving(spark, tmp_path):
+    """Twenty settings with a made-up score: the best is found with few trees spent, and a second run reads the stored rounds."""
+    settings = gb.draw_params(20, 1, {"max_depth": (3, 10), "step_size": (0.01, 0.3), "max_iter": (10, 100), "subsampling_rate": (0.6, 1.0),
+                                      "feature_fraction": (0.6, 1.0), "min_instances": (1, 10)})
+    asked = []
+
+    def score(p):
+        asked.append(p.max_iter)
+        return None if p.max_depth == 3 else p.step_size * (1 - 1 / (1 + p.max_iter))
+
+    rows = gb.search_by_halving(spark, settings, score, str(tmp_path), "val", keep=4).orderBy("trial").collect()
+    best = max((p for p in settings if p.max_depth > 3), key=lambda p: p.step_size)
+    assert len(asked) == 20 + 5 + 2 and len(rows) == 20 and [r.val is None for r in rows] == [p.max_depth == 3 for p in settings]
+    again = gb.search_by_halving(spark, settings, score, str(tmp_path), "val", keep=4)
+    assert len(asked) == 27 and again.orderBy("trial").collect() == rows and gb.best_trial(again, "val") == best
