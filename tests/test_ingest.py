@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rupeeline.jobs.ingest import ingest_shared_folders
+from rupeeline.plans.schemas import landing_schema
+from rupeeline.plans.staging import stg_kyc_profiles
 from rupeeline.sources.tables import table_row_counts
 from rupeeline.streaming.ingest import ingest_by_glob, ingest_by_path, read_bronze
 
@@ -56,3 +58,13 @@ def test_numbered_files_and_row_counts(spark, tmp_path):
         _file(f"{src}/{name}.parquet", x=list(range(rows)))
     found = ingest_by_glob(spark, src, {"loans": "{loans,loans_[0-9]*[0-9]}.parquet"}, {"loans": f"{tmp_path}/bronze"}, {"loans": f"{tmp_path}/state"})
     assert [tuple(r) for r in table_row_counts(found | {"again": read_bronze(spark, f"{tmp_path}/bronze")}).collect()] == [("loans", 3), ("again", 3)]
+
+
+def test_kyc_files_are_staged_to_their_declared_types(spark):
+    """A delivery with every value as text, in another order and with a column that isn't declared."""
+    declared = landing_schema("kyc_profiles")
+    texts = {"boolean": "true", "date": "2024-02-29", "timestamp": "2024-02-29 10:00:00", "int": "7", "double": "7.5", "string": "x"}
+    row = {f.name: texts[f.dataType.simpleString()] for f in reversed(declared.fields)} | {"undeclared": "y"}
+    staged = stg_kyc_profiles(spark.createDataFrame([row]))
+    assert [(f.name, f.dataType) for f in staged.schema] == [(f.name, f.dataType) for f in declared]
+    assert None not in staged.first()

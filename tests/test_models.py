@@ -10,7 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rupeeline.jobs import fraud
+from rupeeline.jobs import delinquency, fraud, models
+from rupeeline.jobs.models import model_threshold_curves
 from rupeeline.jobs.transactions import transaction_facts
 from rupeeline.ml.attribution import _goes_left, feature_attributions, shapley_of_trees
 from rupeeline.plans.fraud import model_inputs
@@ -71,3 +72,29 @@ def test_reports_of_a_saved_model(spark, root):
     assert len(shap.columns) == 16 and checked[0] < 1e-6 and checked[1] == 1 and checked[3] < 1e-9
     assert fraud.fraud_model_evaluation(spark, root).first().rows == checked[2]
     assert read_table(spark, "fraud_feature_ranking", root).count() == 12
+
+
+def test_scoring_and_curves_with_both_models(spark, root):
+    """Both models score what they should, and each curve begins with all rows of its own test scores."""
+    newest = transaction_facts(spark, root).agg(F.max("transaction_date")).first()[0]
+    scored, facts = fraud.score_fraud(spark, root), transaction_facts(spark, root)
+    assert scored.count() == facts.where(F.datediff(F.lit(newest), "transaction_date") <= 30).count()
+    assert scored.where((F.col("fraud_probability") >= 0.5) != F.col("fraud_flag_predicted")).isEmpty()
+    tested = delinquency.train_delinquency_model(spark, root)
+    assert tested.count() == delinquency.delinquency_cohort_split(spark, root).where("split = 'test'").count()
+    assert delinquency.delinquency_model_evaluation(spark, root).first().rows == tested.count()
+    risks = delinquency.score_delinquency(spark, root)
+    assert risks.count() == delinquency.loan_scoring_features(spark, root).count()
+    assert risks.where("escalation_probability between 0 and 1").count() == risks.count()
+    curves = model_threshold_curves(spark, root).groupBy("model").agg(F.max(F.col("tp") + F.col("fp")).alias("n"), F.max("recall").alias("recall"))
+    rows = {r.model: r for r in curves.collect()}
+    assert rows["delinquency"].n == tested.count() and rows["fraud"].n == fraud.fraud_model_evaluation(spark, root).first().rows
+    assert rows["fraud"].recall == 1
+
+
+def test_a_failed_data_test_blocks_both_models(spark, root, monkeypatch):
+    before = [fraud.saved_fraud_model(spark, root)[1], delinquency.saved_model(spark, root)[1]]
+    failed = spark.createDataFrame([("a", "error"), ("b", "warn"), ("c", "pass")], "test string, status string")
+    monkeypatch.setattr(models, "run_data_tests", lambda *_: failed)
+    assert [tuple(r) for r in models.train_models(spark, root).collect()] == [("fraud", 1, "blocked", None), ("delinquency", 1, "blocked", None)]
+    assert [fraud.saved_fraud_model(spark, root)[1], delinquency.saved_model(spark, root)[1]] == before
