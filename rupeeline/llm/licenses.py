@@ -1,65 +1,79 @@
 """Recognising licences by their sentences.
 
-A text is reduced to its words, and all known licence sentences are looked up in it
-wherever they stand, so marks and line ends inside them do not matter. Each gives an
-identifier. Ordered rules then read the sequence of identifiers: the most
-specific licence comes first and uses up its sentences, so the BSD text with three
-clauses is not also reported as the one with two.
+A text is reduced to its words, so marks and line ends inside sentences do not matter.
+Wherever the words of a known licence sentence stand, a map gives its identifier.
+Ordered rules then read the sequence of identifiers: the most specific licence comes
+first and uses up its sentences, so the BSD text with three clauses is not also
+reported as the one with two. Both the map and the rules can be extended.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known licence sentences: identifier and its words in lower case. Each begins at a word;
-# where several begin at the same one, the first in this list counts.
-SENTENCES = [
-    ("spdx_apache2", r"spdx license identifier apache 2 0"),
-    ("spdx_mit", r"spdx license identifier mit\b"),
-    ("spdx_bsd3", r"spdx license identifier bsd 3 clause"),
-    ("spdx_bsd2", r"spdx license identifier bsd 2 clause"),
-    ("spdx_agpl3", r"spdx license identifier agpl 3 0"),
-    ("spdx_lgpl3", r"spdx license identifier lgpl 3 0"),
-    ("spdx_lgpl21", r"spdx license identifier lgpl 2 1"),
-    ("spdx_gpl3_later", r"spdx license identifier gpl 3 0 or later"),
-    ("spdx_gpl2_later", r"spdx license identifier gpl 2 0 or later"),
-    ("spdx_gpl3", r"spdx license identifier gpl 3 0"),
-    ("spdx_gpl2", r"spdx license identifier gpl 2 0"),
-    ("spdx_mpl2", r"spdx license identifier mpl 2 0"),
-    ("apache2_grant", r"\w*licensed under the apache license,? version 2 0"),
-    ("apache2_comply", r"you may not use this file except in compliance with the license"),
-    ("apache2_as_is", r"distributed under the license is distributed on an as is basis"),
-    ("mit_name", r"(\w*licensed|released|distributed|available) under the (terms of the )?mit license"),
-    ("mit_grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit_notice", r"the above copyright notice and this permission notice shall be included"),
-    ("bsd_grant", r"redistribution and use in source and binary forms with or without modification are permitted"),
-    ("bsd_source", r"redistributions of source code must retain the above copyright notice"),
-    ("bsd_binary", r"redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd_endorse", r"neither the name of .{1,500}? may be used to endorse or promote products"),
-    ("isc_grant", r"permission to use copy modify and or distribute this software for any purpose with or without fee"),
-    ("agpl3_name", r"(\w*licensed under|under the terms of) the gnu affero general public license( as published by the free software foundation)?( either)?( v| version)? ?3"),
-    ("lgpl3_name", r"(\w*licensed under|under the terms of) the gnu lesser general public license( as published by the free software foundation)?( either)?( v| version)? ?3"),
-    ("lgpl21_name", r"(\w*licensed under|under the terms of) the gnu lesser general public license( as published by the free software foundation)?( either)?( v| version)? ?2 1"),
-    ("gpl3_name", r"\w*licensed under the gnu general public license( v| version)? ?3"),
-    ("gpl2_name", r"\w*licensed under the gnu general public license( v| version)? ?2"),
-    ("gpl_free", r"(this program is )?free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("gpl_v3_later", r"either version 3 of the license"),
-    ("gpl_v2_later", r"either version 2 of the license"),
-    ("gpl_v3_only", r"as published by the free software foundation version 3"),
-    ("gpl_v2_only", r"as published by the free software foundation version 2"),
-    ("mpl2_terms", r"subject to the terms of the mozilla public license v(ersion)? ?2 0"),
-    ("cc_by_nc_sa4", r"\w*licensed under (a )?(cc|creative commons) (by nc sa|attribution noncommercial sharealike) 4 0"),
-    ("cc_by_nc_nd4", r"\w*licensed under (a )?(cc|creative commons) (by nc nd|attribution noncommercial noderivatives) 4 0"),
-    ("cc_by_nc4", r"\w*licensed under (a )?(cc|creative commons) (by nc|attribution noncommercial) 4 0"),
-    ("cc_by_sa4", r"\w*licensed under (a )?(cc|creative commons) (by sa|attribution sharealike) 4 0"),
-    ("cc_by4", r"\w*licensed under (a )?(cc|creative commons) (by|attribution) 4 0"),
-    ("cc0", r"(cc0 1 0|dedicated to the public domain|waived all copyright and related or neighbou?ring rights)"),
-    ("unlicense", r"this is free and unencumbered software released into the public domain"),
-    ("all_rights", r"all rights reserved\b"),
-]
+
+def _spellings(identifier: str, *parts: str) -> dict[str, str]:
+    """All sentences made of one choice from each part, where choices are parted by | and may be empty."""
+    return {" ".join(" ".join(choice).split()): identifier for choice in product(*(part.split("|") for part in parts))}
+
+
+_GNU = ("under the|under the terms of the", "gnu {} general public license", "|as published by the free software foundation", "|either", "3|v3|v 3|version 3")
+_OLD_GNU = (*_GNU[:4], "2 1|v2 1|v 2 1|version 2 1")
+_CC = ("under|under a|under the", "cc|creative commons")
+
+# Known licence sentences in lower case, without marks, and their identifiers. Of those that begin at one word the longest counts.
+SENTENCES = {
+    "spdx license identifier apache 2 0": "spdx_apache2",
+    "spdx license identifier mit": "spdx_mit",
+    "spdx license identifier bsd 3 clause": "spdx_bsd3",
+    "spdx license identifier bsd 2 clause": "spdx_bsd2",
+    "spdx license identifier agpl 3 0": "spdx_agpl3",
+    "spdx license identifier lgpl 3 0": "spdx_lgpl3",
+    "spdx license identifier lgpl 2 1": "spdx_lgpl21",
+    "spdx license identifier gpl 3 0 or later": "spdx_gpl3_later",
+    "spdx license identifier gpl 2 0 or later": "spdx_gpl2_later",
+    "spdx license identifier gpl 3 0": "spdx_gpl3",
+    "spdx license identifier gpl 2 0": "spdx_gpl2",
+    "spdx license identifier mpl 2 0": "spdx_mpl2",
+    "under the apache license version 2 0": "apache2_grant",
+    "you may not use this file except in compliance with the license": "apache2_comply",
+    "distributed under the license is distributed on an as is basis": "apache2_as_is",
+    "under the mit license": "mit_name",
+    "under the terms of the mit license": "mit_name",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit_grant",
+    "the above copyright notice and this permission notice shall be included": "mit_notice",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd_grant",
+    "redistributions of source code must retain the above copyright notice": "bsd_source",
+    "redistributions in binary form must reproduce the above copyright notice": "bsd_binary",
+    "may be used to endorse or promote products": "bsd_endorse",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee": "isc_grant",
+    "free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl_free",
+    "either version 3 of the license": "gpl_v3_later",
+    "either version 2 of the license": "gpl_v2_later",
+    "as published by the free software foundation version 3": "gpl_v3_only",
+    "as published by the free software foundation version 2": "gpl_v2_only",
+    "cc0 1 0": "cc0",
+    "dedicated to the public domain": "cc0",
+    "waived all copyright and related or neighboring rights": "cc0",
+    "waived all copyright and related or neighbouring rights": "cc0",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "all rights reserved": "all_rights",
+    **_spellings("agpl3_name", *(part.format("affero") for part in _GNU)),
+    **_spellings("lgpl3_name", *(part.format("lesser") for part in _GNU)),
+    **_spellings("lgpl21_name", *(part.format("lesser") for part in _OLD_GNU)),
+    **_spellings("gpl3_name", "licensed under the gnu general public license", "3|v3|v 3|version 3"),
+    **_spellings("gpl2_name", "licensed under the gnu general public license", "2|v2|v 2|version 2"),
+    **_spellings("mpl2_terms", "subject to the terms of the mozilla public license", "v2 0|v 2 0|version 2 0"),
+    **_spellings("cc_by_nc_sa4", *_CC, "by nc sa|attribution noncommercial sharealike", "4 0"),
+    **_spellings("cc_by_nc_nd4", *_CC, "by nc nd|attribution noncommercial noderivatives", "4 0"),
+    **_spellings("cc_by_nc4", *_CC, "by nc|attribution noncommercial", "4 0"),
+    **_spellings("cc_by_sa4", *_CC, "by sa|attribution sharealike", "4 0"),
+    **_spellings("cc_by4", *_CC, "by|attribution", "4 0"),
+}
 
 # Ordered rules: licence and the sentence identifiers that show it, each followed by a blank.
 RULES = [
@@ -87,31 +101,39 @@ RULES = [
     ("All-rights-reserved", r"(all_rights )"),
 ]
 
-# Every known sentence has one of these words; other texts need no closer look.
-_HINT = r"(?i)licen[sc]e|permi|redistribut|copyright|endorse|free\W+software|free\W+and\W+unencumbered|public\W+domain|rights\W+reserved|cc0"
-_ANY_SENTENCE = r"\b(?:" + "|".join(pattern for _, pattern in SENTENCES) + ")"
 
 
-def _identifier(sentence: Column) -> Column:
-    return F.coalesce(*[F.when(sentence.rlike(f"^(?:{pattern})$"), name) for name, pattern in SENTENCES])
+def _known_sentences(words: Column, sentences: Mapping[str, str]) -> Column:
+    """Identifiers of the known sentences in ``words``, by where they begin."""
+    known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
+    openings = F.array(*[F.lit(x) for x in sorted({" ".join(s.split()[:2]) for s in sentences})])
+    sizes = sorted({len(s.split()) for s in sentences}, reverse=True)
+
+    def begins(word: Column, at: Column) -> Column:
+        named = F.coalesce(*[F.try_element_at(known, F.array_join(F.slice(words, at + 1, size), " ")) for size in sizes])
+        return F.when(F.array_contains(openings, F.concat_ws(" ", word, F.get(words, at + 1))), named)
+    return F.array_compact(F.transform(words, begins))
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
-    """(doc_id, licenses, sentences) for every row of ``docs``.
+def find_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+    """(doc_id, licenses, sentences) for every row of ``docs(doc_id, text)``.
 
     ``licenses`` holds the licences found, in the order of the rules, and ``sentences`` the
-    identifiers of the known sentences in the order of the text. Both are empty
-    for texts without any, and for null texts.
+    identifiers of the known sentences in the order of the text. Both are empty for texts
+    without any, and for null texts. Repeated rows are read one by one.
+
+    ``sentences`` maps sentences of two words or more, in lower case and without marks, to their identifiers.
     """
-    words = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")
-    sentences = F.regexp_extract_all(words, F.lit(_ANY_SENTENCE), F.lit(0))
-    known = F.when(F.col("text").rlike(_HINT), F.transform(sentences, _identifier))
+    openings = sorted({r"\b" + r"[^\p{L}\p{N}]+".join(s.split()[:2]) + r"\b" for s in sentences})
+    words = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "), " ")
+    # Most texts hold the opening of no sentence and need no closer look.
+    known = F.when(F.col("text").rlike("(?i)" + "|".join(openings)), _known_sentences(F.col("words"), sentences))
     empty = F.array().cast("array<string>")
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(pattern).alias("pattern")) for name, pattern in RULES])
+    ordered = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(pattern).alias("pattern")) for name, pattern in rules])
     start = F.struct(F.concat(F.array_join("sentences", " "), F.lit(" ")).alias("left"), empty.alias("found"))
-    read = F.aggregate(rules, start, lambda state, rule: F.struct(
+    read = F.aggregate(ordered, start, lambda state, rule: F.struct(
         F.regexp_replace(state["left"], rule["pattern"], F.lit("")).alias("left"),
         F.when(F.regexp_like(state["left"], rule["pattern"]), F.array_append(state["found"], rule["name"]))
         .otherwise(state["found"]).alias("found")), lambda state: state["found"])
-    return (docs.select("doc_id", F.coalesce(known, empty).alias("sentences"))
+    return (docs.select("doc_id", "text", words.alias("words")).select("doc_id", F.coalesce(known, empty).alias("sentences"))
             .select("doc_id", F.when(F.size("sentences") > 0, read).otherwise(empty).alias("licenses"), "sentences"))

@@ -12,7 +12,7 @@ from rupeeline.llm.components import connected_components
 from rupeeline.llm.decontamination import benchmark_passages, drop_contaminated
 from rupeeline.llm.host_reputation import judge_pages
 from rupeeline.llm.licenses import RULES as RULES_OF_LICENSES
-from rupeeline.llm.licenses import find_licenses
+from rupeeline.llm.licenses import SENTENCES, find_licenses
 from rupeeline.llm.near_copies import keep_first_copies, near_copies
 from rupeeline.llm.page_tree import Page
 from rupeeline.llm.page_text import decode, extract_main_text, fit_page_model
@@ -257,6 +257,12 @@ def test_every_license_is_found_by_its_standard_notice(spark):
     assert got == {i: [name] for i, (name, _) in enumerate(notices)}
 
 
+def test_licenses_that_users_add(spark):
+    docs = spark.createDataFrame([(1, "Covered by the Made-Up\nLicence, v. 9! All rights reserved."), (2, "the made")], "doc_id long, text string")
+    got = find_licenses(docs, {**SENTENCES, "the made up licence v 9": "made_up"}, [("Made-Up-9", "(made_up )"), *RULES_OF_LICENSES])
+    assert {r.doc_id: (r.licenses, r.sentences) for r in got.collect()} == {1: (["Made-Up-9", "All-rights-reserved"], ["made_up", "all_rights"]), 2: ([], [])}
+
+
 def test_join_of_hot_and_other_keys(spark):
     left = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(30)], "id long, k string")
     right = left.groupBy("k").count().selectExpr("k", "count n", "upper(k) big")
