@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from rupeeline.llm.sharing import join_hot, join_narrow, settled
 
 LEVELS = ("suffix", "domain", "host")
+# Below a country's two letters, domains are registered under these names, as in example.co.uk.
+REGISTRIES = ("ac", "co", "com", "edu", "gob", "gov", "go", "mil", "ne", "net", "nom", "or", "org")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -25,6 +27,14 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
+def registered_domain(host: Column) -> tuple[Column, Column]:
+    """The domain that a host's owner has registered, and the suffix below which it was. A port belongs to neither."""
+    names = F.split(F.regexp_replace(host, r":\d*$", ""), r"\.")
+    below = (F.size(names) > 2) & (F.length(F.element_at(names, -1)) == 2) & F.try_element_at(names, F.lit(-2)).isin(*REGISTRIES)
+    last = lambda n: F.array_join(F.slice(names, F.greatest(F.size(names) - n + 1, F.lit(1)), n), ".")
+    return F.when(below, last(3)).otherwise(last(2)), F.when(below, last(2)).otherwise(last(1))
+
+
 def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
     """Text and verdict of the longest (host, path, verdict) rule that fits, or nulls.
 
@@ -43,16 +53,17 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], least: floa
     The verdict is the rule's where one fits, else that of the host's reputation.
     ``bound`` is the distance of the upper bound from the mean in standard deviations.
     Without any rule that fits, the share is 0.5 everywhere and all pages are allowed.
+    A null URL, or one without ``://``, has an empty host and path; all such pages share
+    their host's reputation. Repeated rows are judged, and count, one by one.
     """
     host, path = url_parts(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, said = matching_rule(F.col("host"), F.col("path"), rules)
     split = split.withColumn("rule", rule).withColumn("said", said)
-    names = F.split("host", r"\.")
+    domain, suffix = registered_domain(F.col("host"))
     hosts = settled(split.groupBy("host").agg(F.count(F.when(F.col("said") == "allow", 1)).alias("good"), F.count("said").alias("n"),
                                                 F.count("*").alias("pages"))
-                    .withColumn("domain", F.array_join(F.slice(names, F.greatest(F.size(names) - 1, F.lit(1)), 2), "."))
-                    .withColumn("suffix", F.element_at(names, -1)))
+                    .withColumn("domain", domain).withColumn("suffix", suffix))
     share = hosts.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("share")).select(F.coalesce("share", F.lit(0.5)).alias("share"))
     known = hosts.join(F.broadcast(share))
     for level in LEVELS:

@@ -109,7 +109,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages(page_id, url, html)``.
 
     White space within a block becomes one space. The text is empty for null and empty
-    pages and for those without main text.
+    pages and for those without main text. Repeated rows are read one by one.
     """
     sent = pages.sparkSession.sparkContext.broadcast(model)
 

@@ -41,13 +41,26 @@ SPLIT_UNITS = 2_000
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Every row of ``docs`` with its repeated text cut out.
 
-    Returns all columns of ``docs`` but ``text``, then ``n_bytes`` of the whole text as
-    UTF-8, ``n_removed`` bytes, ``n_spans`` maximal removed runs, ``kept_sha256``
+    Returns all columns of ``docs`` but ``text`` and those that bear one of the following
+    names, then ``n_bytes`` of the whole text as UTF-8, ``n_removed`` bytes, ``n_spans`` maximal removed runs, ``kept_sha256``
     of the bytes left and ``kept_text`` (a character that is cut in two is
     dropped). Null text counts as empty.  Texts below ``length`` bytes never
     lose anything.  Rows without a ``doc_id`` are returned whole and take no part.
     Repeated rows with one id are one document: none of them is earlier.
     """
+    results = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
+    others = [F.col(f"rest.c{i}").alias(c) for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", *results)]
+    return _without_repeats(docs, length).select("doc_id", *others, *results)
+
+
+def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+    """The rows of ``docs`` with what ``remove_repeats`` leaves of their text; all other columns stay as they are."""
+    place = {"doc_id": "doc_id", "text": "kept_text"}
+    return _without_repeats(docs, length).select(*[F.col(place.get(c, f"rest.c{i}")).alias(c) for i, c in enumerate(docs.columns)])
+
+
+def _without_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, rest, n_bytes, n_removed, n_spans, kept_sha256, kept_text); ``rest`` holds the other columns by number."""
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR} bytes")
     rest = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
@@ -72,11 +85,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
              .groupBy("doc_id", "text_key").agg(F.collect_list("spans").alias("spans")))
     cut = keyed.join(spans.hint("shuffle_hash"), ["doc_id", "text_key"], "left").select("doc_id", "rest", "text", "spans")
     rest_type = cut.schema["rest"].dataType.simpleString()
-    done = cut.mapInArrow(_cut_spans, f"doc_id long, rest {rest_type}, n_bytes long, n_removed long, n_spans long, "
+    return cut.mapInArrow(_cut_spans, f"doc_id long, rest {rest_type}, n_bytes long, n_removed long, n_spans long, "
                                       "kept_sha256 string, kept_text string")
-    return done.select("doc_id", *[F.col(f"rest.c{i}").alias(c) for i, c in
-                                   enumerate(docs.columns) if c not in ("doc_id", "text")],
-                       "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
 
 
 _UNITS = "part int, ids binary, keys binary, anchor binary, content binary, doc binary, start binary, count binary"

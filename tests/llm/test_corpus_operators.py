@@ -7,17 +7,18 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rupeeline.llm.components import connected_components
 from rupeeline.llm.decontamination import benchmark_passages, drop_contaminated
-from rupeeline.llm.host_reputation import judge_pages
+from rupeeline.llm.host_reputation import judge_pages, registered_domain
 from rupeeline.llm.licenses import RULES as RULES_OF_LICENSES
 from rupeeline.llm.licenses import SENTENCES, find_licenses
 from rupeeline.llm.near_copies import keep_first_copies, near_copies
 from rupeeline.llm.page_tree import Page
 from rupeeline.llm.page_text import decode, extract_main_text, fit_page_model
 from rupeeline.llm.quality import fit_quality_model, keep_good, score_quality
-from rupeeline.llm.repeated_text import _units, remove_repeats
+from rupeeline.llm.repeated_text import _units, cut_repeats, remove_repeats
 from rupeeline.llm.sharing import join_hot
 from rupeeline.llm.source_mix import mix_sources
 from rupeeline.llm.toxicity import _sequences, fit_toxicity_model, score_toxicity
@@ -90,6 +91,14 @@ def test_rows_that_share_an_id_keep_their_own_spans(spark):
     assert sorted((r.doc_id, r.kept_text) for r in got) == sorted([(1, first), (2, second), (5, new), (5, ""), (5, "x")])
 
 
+def test_columns_named_like_results_are_kept(spark):
+    text = _sentence(random.Random(2), 30)
+    docs = spark.createDataFrame([(1, "a", text, None), (2, "b", text + "!", 7)], "n_bytes long, kept_text string, text string, doc_id long")
+    docs = docs.withColumn("doc_id", F.col("n_bytes"))
+    assert [tuple(r) for r in cut_repeats(docs).orderBy("doc_id").collect()] == [(1, "a", text, 1), (2, "b", "!", 2)]
+    assert remove_repeats(docs).columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
+
+
 def test_near_copies_match_brute_force(spark, docs):
     df = spark.createDataFrame(docs, DOCS)
     rows = {r.doc_id: r for r in near_copies(df).collect()}
@@ -198,6 +207,13 @@ def test_main_text_of_an_unseen_layout(spark):
     assert decode([-1, 0, 1, 0], np.array([1.0, -3.0, 2.0, 1.0])) == [True, False, False, True]
 
 
+def test_registered_domains(spark):
+    hosts = {"a.b.example.co.uk:8080": ("example.co.uk", "co.uk"), "co.uk": ("co.uk", "uk"), "www.example.com": ("example.com", "com"),
+             "x.com.io": ("x.com.io", "com.io"), "localhost:80": ("localhost", "localhost"), "": ("", "")}
+    df = spark.createDataFrame([(h,) for h in hosts], "h string")
+    assert {r[0]: tuple(r[1:]) for r in df.select("h", *registered_domain(F.col("h"))).collect()} == hosts
+
+
 def test_quotes_inside_tags_are_not_text():
     """An apostrophe in a plain attribute value, a bracket in a quoted one, and quotes that never close."""
     for html, runs in [("<p data-t=it's>One</p><p>Two's", ["One", "Two's"]), ('<p title="a > b">One</p>', ["One"]),
