@@ -103,6 +103,16 @@ RULES = [
 
 
 
+def _telling_words(sentences: Mapping[str, str]) -> list[str]:
+    """A few long words of which every sentence has one at least."""
+    left, chosen = [s.split() for s in sentences], []
+    while left:
+        words = sorted({max(s, key=len) for s in left} | {w for s in left for w in s if len(w) > 6})
+        chosen.append(max(words, key=lambda w: sum(w in s for s in left)))
+        left = [s for s in left if chosen[-1] not in s]
+    return chosen
+
+
 def _known_sentences(words: Column, sentences: Mapping[str, str]) -> Column:
     """Identifiers of the known sentences in ``words``, by where they begin."""
     known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
@@ -124,10 +134,9 @@ def find_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rul
 
     ``sentences`` maps sentences of two words or more, in lower case and without marks, to their identifiers.
     """
-    openings = sorted({r"\b" + r"[^\p{L}\p{N}]+".join(s.split()[:2]) + r"\b" for s in sentences})
     words = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "), " ")
-    # Most texts hold the opening of no sentence and need no closer look.
-    known = F.when(F.col("text").rlike("(?i)" + "|".join(openings)), _known_sentences(F.col("words"), sentences))
+    # Most texts have none of the words that tell a sentence, and need no closer look.
+    known = F.when(F.col("text").rlike("(?i)" + "|".join(_telling_words(sentences))), _known_sentences(F.col("words"), sentences))
     empty = F.array().cast("array<string>")
     ordered = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(pattern).alias("pattern")) for name, pattern in rules])
     start = F.struct(F.concat(F.array_join("sentences", " "), F.lit(" ")).alias("left"), empty.alias("found"))
