@@ -20,6 +20,7 @@ def ingest_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Append new landing files of every table to its bronze table and report bronze row counts.
 
     The landing folder holds one file per table or several that are numbered, such as ``customers_20240131_001.parquet``.
+    Each may also be a folder of Parquet files.
     """
     routes = {name: f"{{{name},{name}_[0-9]*[0-9]}}.parquet" for name in LANDING_TABLES}
     locs = {name: bronze_locations(spark, root, name) for name in LANDING_TABLES}

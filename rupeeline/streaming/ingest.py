@@ -182,10 +182,13 @@ def read_bronze(spark: SparkSession, target: str) -> DataFrame:
 
 def ingest_by_glob(spark: SparkSession, src: str, routes: Mapping[str, str], targets: Mapping[str, str],
                    checkpoints: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Route the files of one folder to bronze tables by file-name pattern, one stream per route."""
+    """Route what lies in one folder to bronze tables by name pattern, one stream per route.
+
+    A match is a file, or a folder that holds files of the table, as Spark writes them.
+    """
     out = {}
     for name, glob in routes.items():
-        ingest_files(spark, src, targets[name], checkpoints[name], glob)
+        ingest_files(spark, f"{src.rstrip('/')}/{glob}", targets[name], checkpoints[name], "*")
         out[name] = read_bronze(spark, targets[name])
     return out
 

@@ -60,6 +60,17 @@ def test_numbered_files_and_row_counts(spark, tmp_path):
     assert [tuple(r) for r in table_row_counts(found | {"again": read_bronze(spark, f"{tmp_path}/bronze")}).collect()] == [("loans", 3), ("again", 3)]
 
 
+def test_a_table_may_be_a_folder_of_files(spark, tmp_path):
+    src, places = f"{tmp_path}/landing", ({"loans": f"{tmp_path}/bronze"}, {"loans": f"{tmp_path}/state"})
+    rows = lambda: ingest_by_glob(spark, src, {"loans": "{loans,loans_[0-9]*[0-9]}.parquet"}, *places)["loans"].count()
+    spark.range(5).repartition(2).write.parquet(f"{src}/loans.parquet")
+    assert rows() == 5 == rows()
+    _file(f"{src}/loans.parquet/part-later.parquet", id=[5, 6])
+    _file(f"{src}/loans_20240101_001.parquet", id=[7])
+    _file(f"{src}/others.parquet/part-0.parquet", id=[8])
+    assert rows() == 8
+
+
 def test_kyc_files_are_staged_to_their_declared_types(spark):
     """A delivery with every value as text, in another order and with a column that isn't declared."""
     declared = landing_schema("kyc_profiles")
