@@ -31,11 +31,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rupeeline.llm.sharing import join_narrow, settled, shuffle_width
+from rupeeline.llm.sharing import grouped_by_number, join_narrow, settled, shuffle_width
 from rupeeline.llm.textbytes import RollingHash, expand_ranges, text_blocks
 
 ANCHOR = 20
 SPLIT_UNITS = 2_000
+# Text whose units one task sorts. Parts that grow with the corpus would be spilled to disk.
+PART_BYTES = 32 << 20
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -70,17 +72,16 @@ def _without_repeats(docs: DataFrame, length: int) -> DataFrame:
     shared = settled(rows.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("shared")))
     keyed = join_narrow(rows, shared, "doc_id", "left").select(
         "doc_id", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0).cast("long")).alias("text_key"), "text", "rest")
-    parts = shuffle_width(docs)
-    found = settled(
-        keyed.select("doc_id", "text_key", "text").where("doc_id is not null")
-        .mapInArrow(lambda batches: _anchored_units(batches, length, parts), _UNITS)
-        .groupBy("part").applyInArrow(lambda group: _settle_units(group, length), _FOUND))
+    parts = _number_of_parts(rows)
+    units = (keyed.select("doc_id", "text_key", "text").where("doc_id is not null")
+             .mapInArrow(lambda batches: _anchored_units(batches, length, parts), _UNITS))
+    found = settled(grouped_by_number(units, "part", parts).applyInArrow(lambda group: _settle_units(group, length), _FOUND))
     asked = (found.where("asked is not null").groupBy("doc_id", "text_key")
              .agg(F.collect_list("asked").alias("asked")))
     # Both joins below read the texts in the same columns, so one shuffle of them serves both.
-    edges = (keyed.join(asked.hint("shuffle_hash"), ["doc_id", "text_key"], "left")
-             .mapInArrow(lambda batches: _cut_units(batches, length, parts), _PIECES)
-             .groupBy("part").applyInArrow(lambda group: _match_in_suffix_order(group, length), _SPANS))
+    pieces = (keyed.join(asked.hint("shuffle_hash"), ["doc_id", "text_key"], "left")
+              .mapInArrow(lambda batches: _cut_units(batches, length, parts), _PIECES))
+    edges = grouped_by_number(pieces, "part", parts).applyInArrow(lambda group: _match_in_suffix_order(group, length), _SPANS)
     spans = (found.where("spans is not null").select("doc_id", "text_key", "spans").unionByName(edges)
              .groupBy("doc_id", "text_key").agg(F.collect_list("spans").alias("spans")))
     cut = keyed.join(spans.hint("shuffle_hash"), ["doc_id", "text_key"], "left").select("doc_id", "rest", "text", "spans")
@@ -89,6 +90,12 @@ def _without_repeats(docs: DataFrame, length: int) -> DataFrame:
                                       "kept_sha256 string, kept_text string")
 
 
+def _number_of_parts(rows: DataFrame) -> int:
+    """At least the session's shuffle partitions, and more for a corpus that would overfill them."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_width(rows), -(-size // PART_BYTES))
+
+
 _UNITS = "part int, ids binary, keys binary, anchor binary, content binary, doc binary, start binary, count binary"
 _FOUND = "doc_id long, text_key long, spans binary, asked binary"
 _PIECES = "part int, ids binary, keys binary, doc binary, start binary, size binary, bytes binary"
@@ -106,7 +113,7 @@ def _anchored_units(batches: Iterator[pa.RecordBatch], length: int, parts: int)
         doc = np.searchsorted(ends, start, "right") - 1
         ids, keys = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
         start = start - ends[doc]
-        anchor >>= np.uint64(8)  # a chance match only makes two units be compared; the content's 64 bits decide
+        anchor >>= np.uint64(24)  # a chance match only makes two units be compared; the content's 64 bits decide
         part = (anchor % np.uint64(parts)).astype(np.int64)
         # Of units that repeat within the block, the earliest document's go with their anchor; the
         # others are settled already and travel under a mark (count below 0), dealt out by document.

@@ -18,8 +18,8 @@ from rupeeline.llm.near_copies import keep_first_copies, near_copies
 from rupeeline.llm.page_tree import Page
 from rupeeline.llm.page_text import decode, extract_main_text, fit_page_model
 from rupeeline.llm.quality import fit_quality_model, keep_good, score_quality
-from rupeeline.llm.repeated_text import _units, cut_repeats, remove_repeats
-from rupeeline.llm.sharing import join_hot
+from rupeeline.llm.repeated_text import _number_of_parts, _units, cut_repeats, remove_repeats
+from rupeeline.llm.sharing import grouped_by_number, join_hot
 from rupeeline.llm.source_mix import mix_sources
 from rupeeline.llm.toxicity import _sequences, fit_toxicity_model, score_toxicity
 from rupeeline.llm.vector_links import link_vectors
@@ -65,6 +65,16 @@ def test_repeats_match_brute_force(spark, docs):
     assert sum(v[1] > 0 for v in expected.values()) > 10
 
 
+def test_parts_grow_in_number_not_in_size(spark, docs, monkeypatch):
+    rows = spark.createDataFrame(docs, DOCS)
+    whole = {r.doc_id: r for r in remove_repeats(rows).collect()}
+    monkeypatch.setattr("rupeeline.llm.repeated_text.PART_BYTES", 500)
+    assert _number_of_parts(rows) > 20
+    assert {r.doc_id: r for r in remove_repeats(rows).collect()} == whole
+    groups = grouped_by_number(spark.range(60).selectExpr("cast(id % 6 as int) part"), "part", 6).applyInArrow(lambda t: t.slice(0, 1), "part int")
+    assert [len(task) for task in groups.rdd.glom().collect()] == [1] * 6
+
+
 def test_units_that_agree_in_half_their_hash_are_kept(spark):
     """Of very many texts that go on differently after one passage, two whose edges have half of the hash in common."""
     n, passage = 400_000, _sentence(random.Random(1), 20)[:60].encode()
