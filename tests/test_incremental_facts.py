@@ -51,3 +51,10 @@ def test_an_update_rewrites_only_the_months_it_touches(spark, root, tmp_path):
     same = [m for m in first.months() if first.folders["rows"][m] == second.folders["rows"][m]]
     assert same == first.months()[:-1] and first.months()[-1] == 202412
     assert first.read(spark).count() + rows.where("transaction_timestamp >= '2024-12-05'").count() == second.read(spark).count()
+
+
+def test_many_rows_are_spread_over_more_tasks(spark, root):
+    rows, _ = _transactions(spark, root)
+    few, many = transaction_features(rows), transaction_features(rows, expected_rows=2_000_000)
+    assert many.rdd.getNumPartitions() == 10
+    assert many.exceptAll(few).isEmpty() and few.exceptAll(many).isEmpty()
