@@ -34,3 +34,8 @@ def test_search_by_halving(spark, tmp_path):
     assert len(asked) == 20 + 5 + 2 and len(rows) == 20 and [r.val is None for r in rows] == [p.max_depth == 3 for p in settings]
     again = gb.search_by_halving(spark, settings, score, str(tmp_path), "val", keep=4)
     assert len(asked) == 27 and again.orderBy("trial").collect() == rows and gb.best_trial(again, "val") == best
+
+
+def test_training_partitions_follow_the_rows(spark):
+    assert gb.sized_for_training(spark.range(500)).rdd.getNumPartitions() == 8
+    assert gb.sized_for_training(spark.range(2_000_001)).rdd.getNumPartitions() == 21
