@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rupeeline.sources.tables import new_version, release_version
 
-TARGET_FILE_BYTES = 512 * 1024 * 1024
+# One task sorts the rows of a file, which take about nine times its size in memory.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Each key is dealt into two to this power ranges.
 RANGE_DIGITS = 6
 
