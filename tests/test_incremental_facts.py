@@ -56,5 +56,6 @@ def test_an_update_rewrites_only_the_months_it_touches(spark, root, tmp_path):
 def test_many_rows_are_spread_over_more_tasks(spark, root):
     rows, _ = _transactions(spark, root)
     few, many = transaction_features(rows), transaction_features(rows, expected_rows=2_000_000)
-    assert many.rdd.getNumPartitions() == 10
+    assert many.rdd.getNumPartitions() == 40
+    assert transaction_features(rows, expected_rows=250_000).rdd.getNumPartitions() == 5
     assert many.exceptAll(few).isEmpty() and few.exceptAll(many).isEmpty()
