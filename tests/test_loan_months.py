@@ -70,3 +70,10 @@ def test_customer_history_goes_on_from_what_is_stored(spark, odd_root):
     after = loan_jobs.customer_history(spark, odd_root, runs)
     assert after.inputFiles() != before.inputFiles()
     assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()  # the customers did not change
+
+
+def test_many_events_are_spread_over_more_tasks(spark):
+    events, bounces, *_ = _inputs(spark)
+    few, many = dl.payment_history(events, bounces), dl.payment_history(events, bounces, expected_rows=250_000)
+    assert many.rdd.getNumPartitions() == 5
+    assert many.count() == 10 and many.exceptAll(few).isEmpty()
