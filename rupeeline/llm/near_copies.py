@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rupeeline.llm.components import connected_components
-from rupeeline.llm.sharing import settled
+from rupeeline.llm.sharing import join_narrow, settled
 from rupeeline.llm.textbytes import expand_ranges
 
 SEED = 42
@@ -148,5 +148,5 @@ def keep_first_copies(docs: DataFrame, words: int = 3) -> DataFrame:
 
     Rows without an id are kept.
     """
-    ids = near_copies(docs, words).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(ids, "doc_id", "left_anti")
+    ids = settled(near_copies(docs, words).where("doc_id <> component_id").select("doc_id").distinct())
+    return join_narrow(docs, ids, "doc_id", "left_anti")
