@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from rupeeline.operators.windows import BUCKET, CORE, with_history
 from rupeeline.plans.staging import stg_transactions
 from rupeeline.plans.transactions import add_transactions, transaction_features
 from rupeeline.sources.monthly import MonthlyTable, read_monthly
@@ -59,3 +60,16 @@ def test_many_rows_are_spread_over_more_tasks(spark, root):
     assert many.rdd.getNumPartitions() == 40
     assert transaction_features(rows, expected_rows=250_000).rdd.getNumPartitions() == 5
     assert many.exceptAll(few).isEmpty() and few.exceptAll(many).isEmpty()
+
+
+def test_only_busy_customers_are_dealt_into_days(spark, root):
+    """One of the made-up customers has more rows than one group may hold; the others need no rows twice."""
+    rows, made = _transactions(spark, root)
+    sizes = sorted(r["count"] for r in made.groupBy("customer_id").count().collect())
+    days = with_history(made.withColumn("_t", F.unix_micros("transaction_timestamp")), "customer_id", "_t", "amount", ["device_id"],
+                        86_400_000_000, 30, whole_up_to=sizes[-2])
+    groups = days.groupBy("customer_id").agg(F.count_distinct(BUCKET).alias("buckets"), F.count_if(CORE).alias("own"), F.count("*").alias("all")).collect()
+    assert sorted(r.own for r in groups) == sizes
+    assert all((r.buckets == 1 and r.all == r.own) == (r.own < sizes[-1]) for r in groups)
+    dealt, mixed = transaction_features(rows), transaction_features(rows, expected_rows=420, customer_rows=sizes[-2])
+    assert mixed.exceptAll(dealt).isEmpty() and dealt.exceptAll(mixed).isEmpty()
