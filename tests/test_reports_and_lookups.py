@@ -72,6 +72,13 @@ def test_undersampling_keeps_positives_and_a_share_of_the_rest(spark):
     assert again.exceptAll(sample).isEmpty() and sample.exceptAll(again).isEmpty()
 
 
+def test_undersampling_of_many_rows_uses_more_tasks(spark):
+    rows = spark.range(3000).selectExpr("id % 2900 id", "cast(id % 2900 as double) amount", "'train' part", "id % 290 = 0 y")
+    few, many = [undersample(rows, "y", "part", {"train": ("ratio", 50)}, 1, ["id", "amount"], expected) for expected in (0, 1_000_000)]
+    assert many.rdd.getNumPartitions() == 20
+    assert many.exceptAll(few).isEmpty() and few.exceptAll(many).isEmpty()
+
+
 def test_model_inputs(spark):
     numbers = ", ".join(f"{c} double" for c in fraud_plans.FRAUD_NUMERIC)
     flags = ", ".join(f"{c} boolean" for c in fraud_plans.FRAUD_BOOLEAN)
