@@ -39,3 +39,9 @@ def test_search_by_halving(spark, tmp_path):
 def test_training_partitions_follow_the_rows(spark):
     assert gb.sized_for_training(spark.range(500)).rdd.getNumPartitions() == 8
     assert gb.sized_for_training(spark.range(2_000_001)).rdd.getNumPartitions() == 21
+
+
+def test_training_rows_are_dealt_alike_however_they_are_stored(spark):
+    rows = spark.range(1000).withColumn("x", F.col("id") * 2)
+    stored_apart = [gb.sized_for_training(rows.repartition(files), ["x"]).rdd.glom().collect() for files in (1, 7)]
+    assert stored_apart[0] == stored_apart[1] and len(stored_apart[0]) == 8 and stored_apart[0][0][0].asDict().keys() == {"x"}
