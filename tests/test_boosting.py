@@ -45,3 +45,8 @@ def test_training_rows_are_dealt_alike_however_they_are_stored(spark):
     rows = spark.range(1000).withColumn("x", F.col("id") * 2)
     stored_apart = [gb.sized_for_training(rows.repartition(files), ["x"]).rdd.glom().collect() for files in (1, 7)]
     assert stored_apart[0] == stored_apart[1] and len(stored_apart[0]) == 8 and stored_apart[0][0][0].asDict().keys() == {"x"}
+
+
+def test_large_fits_run_one_at_a_time(spark):
+    """On the four cores of this session."""
+    assert [gb.fits_side_by_side(spark.range(0, 1000, 1, parts)) for parts in (8, 16, 100)] == [4, 2, 1]
