@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import permutations, product
+from threading import Barrier
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
@@ -98,3 +99,19 @@ def test_a_failed_data_test_blocks_both_models(spark, root, monkeypatch):
     monkeypatch.setattr(models, "run_data_tests", lambda *_: failed)
     assert [tuple(r) for r in models.train_models(spark, root).collect()] == [("fraud", 1, "blocked", None), ("delinquency", 1, "blocked", None)]
     assert [fraud.saved_fraud_model(spark, root)[1], delinquency.saved_model(spark, root)[1]] == before
+
+
+def test_both_models_are_fitted_at_the_same_time(spark, root, tmp_path, monkeypatch):
+    """Stand-ins for the fits, each of which waits until the other has begun."""
+    begun = Barrier(2, timeout=60)
+
+    def stand_in(name, score, label):
+        def fit(*_, release):
+            begun.wait()
+            return spark.createDataFrame([(0.1, 0), (0.9, 1)], f"{score} double, {label} int"), f"{tmp_path}/{name}/version"
+        return fit
+
+    monkeypatch.setattr(models, "run_data_tests", lambda *_: spark.createDataFrame([("a", "pass")], "test string, status string"))
+    monkeypatch.setattr(fraud, "fit_fraud_model", stand_in("fraud", "fraud_probability", "is_fraud"))
+    monkeypatch.setattr(delinquency, "fit_delinquency_model", stand_in("delinquency", "escalation_probability", delinquency.LABEL))
+    assert [tuple(r) for r in models.train_models(spark, root).collect()] == [("fraud", 0, "trained", 1.0), ("delinquency", 0, "trained", 1.0)]
